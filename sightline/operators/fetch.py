@@ -21,6 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.worker import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def fetch_from_replies(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
     """Answer each request from the recorded replies; one reply per key at most."""

@@ -41,6 +41,7 @@ def merge_versions(
     keep: str = "latest",
     tie: str | None = None,
     extra_order: list[Column] | None = None,
+    flag_new: str | None = None,
 ) -> DataFrame:
     """Merge two batches of a versioned table, one whole row per key.
 
@@ -49,23 +50,29 @@ def merge_versions(
     versions between the batches: 'new' (default for latest) or 'old'
     (default for earliest).  ``extra_order`` breaks remaining ties; by default
     all other columns are compared so that the result is deterministic and
-    merging the same input again changes nothing.
+    merging the same input again changes nothing.  ``flag_new`` names an
+    optional boolean column telling whether the kept row came from ``new``.
     """
     if keep not in ("latest", "earliest"):
         raise ValueError("keep must be 'latest' or 'earliest'")
     tie = tie or ("new" if keep == "latest" else "old")
     columns = new.columns
-    src = F.lit(1 if tie == "new" else 0)
-    parts = [new.select(*columns, src.alias(SOURCE_COL))]
+    united = new.select(*columns, F.lit(True).alias(SOURCE_COL))
     if old is not None:
-        parts.append(old.select(*columns, F.lit(0 if tie == "new" else 1).alias(SOURCE_COL)))
-    united = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
+        united = old.select(*columns, F.lit(False).alias(SOURCE_COL)).unionByName(united)
     v = F.col(version)
-    order = [v.desc_nulls_last() if keep == "latest" else v.asc_nulls_last(), F.col(SOURCE_COL).desc()]
+    src = F.col(SOURCE_COL)
+    order = [
+        v.desc_nulls_last() if keep == "latest" else v.asc_nulls_last(),
+        src.desc() if tie == "new" else src.asc(),
+    ]
     if extra_order is None:
         extra_order = [F.col(c).asc_nulls_first() for c in columns if c not in keys and c != version]
     order += extra_order
-    return rank_versions(united, keys, order).select(*columns)
+    kept = rank_versions(united, keys, order)
+    if flag_new:
+        return kept.select(*columns, src.alias(flag_new))
+    return kept.select(*columns)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str, extra_order: list[Column] | None = None) -> DataFrame:

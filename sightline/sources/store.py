@@ -104,13 +104,31 @@ class TableStore:
             raise OSError(f"could not move {staged_path} to {target}")
         return self.spark.read.parquet(target)
 
+    def next_version_path(self, name: str) -> str:
+        versions = self._versions(name)
+        number = (versions[-1][0] + 1) if versions else 1
+        return f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return its published contents.
 
         The new version becomes current only when the write has fully committed.
         """
-        versions = self._versions(name)
-        number = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        path = self.next_version_path(name)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish_with(self, name: str, writer) -> str:
+        """Publish files written by ``writer(path)`` (any format) as the next
+        version of ``name``; returns the version's path."""
+        path = self.next_version_path(name)
+        writer(path)
+        return path
+
+    def data_files(self, path: str) -> list[str]:
+        """Names of the data files of a version (hidden and marker files excluded)."""
+        fs, p = self._fs(path)
+        return sorted(
+            st.getPath().getName() for st in fs.listStatus(p)
+            if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+        )
