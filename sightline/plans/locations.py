@@ -175,3 +175,14 @@ def index_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_centers(index_cells(load(spark, data_dir, "geocoded")))
+
+
+# --------------------------------------------------------------- reference SQL
+# Stored locations collapsed to the latest extraction of each number.
+REPAIR_GEOCODED_STATE_SQL = """
+SELECT number, title, classification, "timestamp", latitude, longitude, hexid, extraction_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY number ORDER BY extraction_date DESC NULLS LAST,
+      title ASC NULLS FIRST, classification ASC NULLS FIRST, "timestamp" ASC NULLS FIRST,
+      latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, hexid ASC NULLS FIRST) AS rn
+  FROM geocoded) WHERE rn = 1
+"""

@@ -288,3 +288,77 @@ def latest_event_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_event_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = _event_batches(spark, data_dir)
     return merge_versions(old, new, ["user_id"], "ts", keep="earliest", tie="old")
+
+
+# --------------------------------------------------------------- reference SQL
+def _key_sql(column: str) -> str:
+    return f"json_extract_string(line, '$.\"{KEY_OF_COLUMN[column]}\"')"
+
+
+_LINES_TYPED = (
+    "SELECT line_id, batch_id, "
+    + ", ".join(f"{_key_sql(c)} AS {c}" for c in REPORT_TEXT_COLUMNS)
+    + f", CAST({_key_sql('report_number')} AS BIGINT) AS report_number"
+    + f", {_key_sql('report_class')} AS report_class"
+    + f", {_key_sql('a_and_g_references')} AS a_and_g_references"
+    + f", CAST({_key_sql('pulled_datetime')} AS TIMESTAMP) AS pulled_datetime"
+    + " FROM report_batches WHERE json_valid(line) AND json_type(line) = 'OBJECT'"
+    + f" AND ({_key_sql('report_number')} IS NULL OR regexp_full_match({_key_sql('report_number')}, '[0-9]+'))"
+    + f" AND ({_key_sql('pulled_datetime')} IS NULL OR regexp_full_match({_key_sql('pulled_datetime')},"
+    + " '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}'))"
+)
+
+# Typed rows of the scraped JSON lines that parse.
+SCAN_REPORT_NDJSON_SQL = _LINES_TYPED
+
+_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in REPORT_VALUE_COLUMNS if c != "report_number")
+
+# Stored reports merged with the batch lines, latest version per number.
+MERGE_REPORT_BATCH_SQL = f"""
+WITH batch AS ({_LINES_TYPED}),
+united AS (
+  SELECT {', '.join(REPORT_COLUMNS)}, 0 AS src FROM reports
+  UNION ALL SELECT {', '.join(REPORT_COLUMNS)}, 1 AS src FROM batch
+)
+SELECT {', '.join(REPORT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_number
+                               ORDER BY pulled_datetime DESC NULLS LAST, src DESC, {_TIE_BREAK}) AS rn
+  FROM united) WHERE rn = 1
+"""
+
+# Stored reports with repeated numbers collapsed to the latest version.
+REPAIR_REPORT_STATE_SQL = f"""
+SELECT {', '.join(REPORT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_number ORDER BY pulled_datetime DESC NULLS LAST, {_TIE_BREAK}) AS rn
+  FROM reports) WHERE rn = 1
+"""
+
+# Batch lines older than the stored version of their report.
+STALE_BATCH_LINES_SQL = f"""
+WITH batch AS ({_LINES_TYPED}),
+newest AS (SELECT report_number, max(pulled_datetime) AS stored_pulled FROM reports
+           WHERE report_number IS NOT NULL GROUP BY 1)
+SELECT b.line_id, b.batch_id, b.report_number, b.pulled_datetime, n.stored_pulled
+FROM batch b JOIN newest n ON b.report_number = n.report_number
+WHERE b.pulled_datetime IS NOT NULL AND b.pulled_datetime < n.stored_pulled
+"""
+
+# The stored tables read back unchanged.
+REPORTS_ROUND_TRIP_SQL = "SELECT * FROM reports"
+DOCUMENTS_ROUND_TRIP_SQL = "SELECT * FROM documents"
+
+_EVENT_TIE = "event_id ASC NULLS FIRST, event_type ASC NULLS FIRST, value ASC NULLS FIRST, props ASC NULLS FIRST"
+
+# Keep-latest merge of the event batches (new: event_id % 3 = 0).
+LATEST_EVENT_PER_USER_SQL = f"""
+SELECT event_id, ts, user_id, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+    ORDER BY ts DESC NULLS LAST, (event_id % 3 = 0) DESC, {_EVENT_TIE}) AS rn FROM events) WHERE rn = 1
+"""
+
+# Keep-earliest merge of the event batches (old rows win ties).
+EARLIEST_EVENT_PER_USER_SQL = f"""
+SELECT event_id, ts, user_id, event_type, value, props FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+    ORDER BY ts ASC NULLS LAST, (event_id % 3 <> 0) DESC, {_EVENT_TIE}) AS rn FROM events) WHERE rn = 1
+"""

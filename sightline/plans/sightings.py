@@ -193,3 +193,85 @@ def class_disagreements_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_reports_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_reports_locations(load(spark, data_dir, "reports"), load(spark, data_dir, "geocoded"))
+
+
+# --------------------------------------------------------------- reference SQL
+def _weather_cte() -> str:
+    from sightline.plans.weather import WEATHER_SQL
+
+    return f"weather AS ({WEATHER_SQL})"
+
+
+_SIGHTINGS_SELECT = """
+SELECT r.observed, r.location_details, r.county, r.state, r.season, g.title, g.latitude, g.longitude,
+       coalesce(strftime(g."timestamp", '%Y-%m-%d'), r.date) AS date,
+       coalesce(r.report_number, g.number) AS number,
+       coalesce(r.report_class, g.classification) AS classification,
+       g.hexid, w.temperature_high, w.temperature_mid, w.temperature_low, w.dew_point, w.humidity,
+       w.cloud_cover, w.moon_phase, w.precip_intensity, w.precip_probability, w.precip_type, w.pressure,
+       w.summary, w.conditions, w.uv_index, w.visibility, w.wind_bearing, w.wind_speed,
+       w.hexid IS NOT NULL AS matched
+FROM reports r
+FULL OUTER JOIN geocoded g ON r.report_number = g.number
+LEFT JOIN weather w ON g.hexid = w.hexid AND g."timestamp" = w."timestamp"
+"""
+
+# The 29-column sightings table.
+SIGHTINGS_SQL = f"WITH {_weather_cte()}, s AS ({_SIGHTINGS_SELECT}) SELECT * EXCLUDE (matched) FROM s"
+
+# Every location with its day weather.
+LOCATIONS_WITH_WEATHER_SQL = f"""
+WITH {_weather_cte()}
+SELECT g.number, g.hexid, g."timestamp", w.hexid IS NOT NULL AS matched,
+       w.temperature_high, w.temperature_low, w.precip_type, w.conditions
+FROM geocoded g LEFT JOIN weather w ON g.hexid = w.hexid AND g."timestamp" = w."timestamp"
+"""
+
+# Sightings per state, season and class, with how many have a location.
+SIGHTINGS_BY_STATE_SEASON_SQL = f"""
+WITH {_weather_cte()}, s AS ({_SIGHTINGS_SELECT})
+SELECT state, season, classification, CAST(count(*) AS BIGINT) AS sightings,
+       CAST(count(latitude) AS BIGINT) AS located
+FROM s GROUP BY state, season, classification
+"""
+
+# Sightings per state with a location and with weather.
+WEATHER_COVERAGE_BY_STATE_SQL = f"""
+WITH {_weather_cte()}, s AS ({_SIGHTINGS_SELECT})
+SELECT state, CAST(count(*) AS BIGINT) AS sightings, CAST(count(latitude) AS BIGINT) AS located,
+       CAST(count(*) FILTER (WHERE matched) AS BIGINT) AS with_weather
+FROM s GROUP BY state
+"""
+
+# Per cell: distinct reports, rows, distinct days and the day span.
+SIGHTINGS_PER_CELL_SQL = """
+SELECT hexid, CAST(count(DISTINCT number) AS BIGINT) AS reports, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT "timestamp") AS BIGINT) AS days,
+       CAST(min("timestamp") AS DATE) AS first_day, CAST(max("timestamp") AS DATE) AS last_day
+FROM geocoded GROUP BY hexid
+"""
+
+# The ten cells with the most distinct report numbers.
+TOP_CELLS_BY_REPORTS_SQL = """
+WITH c AS (SELECT hexid, count(DISTINCT number) AS reports FROM geocoded WHERE hexid IS NOT NULL GROUP BY hexid)
+SELECT CAST(row_number() OVER (ORDER BY reports DESC, hexid) AS INTEGER) AS rank, hexid,
+       CAST(reports AS BIGINT) AS reports
+FROM c ORDER BY reports DESC, hexid LIMIT 10
+"""
+
+# Numbers whose scraped class differs from the map's.
+CLASS_DISAGREEMENTS_SQL = """
+SELECT DISTINCT r.report_number AS number, r.report_class, g.classification
+FROM reports r JOIN geocoded g ON r.report_number = g.number
+WHERE r.report_class IS NOT NULL AND g.classification IS NOT NULL AND r.report_class <> g.classification
+"""
+
+# Per number: stored report rows, stored location rows and which exist.
+RECONCILE_REPORTS_LOCATIONS_SQL = """
+WITH r AS (SELECT report_number AS number, count(*) AS n FROM reports WHERE report_number IS NOT NULL GROUP BY 1),
+     g AS (SELECT number, count(*) AS n FROM geocoded WHERE number IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.number, g.number) AS number, CAST(coalesce(r.n, 0) AS BIGINT) AS report_rows,
+       CAST(coalesce(g.n, 0) AS BIGINT) AS location_rows,
+       CASE WHEN r.n > 0 AND g.n > 0 THEN 'both' WHEN r.n > 0 THEN 'report_only' ELSE 'location_only' END AS status
+FROM r FULL OUTER JOIN g ON r.number = g.number
+"""

@@ -192,3 +192,65 @@ def check_failing_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gated warehouse build over the stored tables of ``data_dir``."""
     return build_warehouse(fresh_store(spark, data_dir, "warehouse"))
+
+
+# --------------------------------------------------------------- reference SQL
+def _check_sql(table: str, check: q.Check) -> str:
+    """DuckDB SQL giving one result row for one declared check over view ``table``."""
+    cols = [f'"{c}"' for c in check.columns]
+    c = cols[0]
+    observed = "CAST(NULL AS DOUBLE)"
+    if check.kind == "not_null":
+        failures = f"(SELECT count(*) FROM {table} WHERE {c} IS NULL)"
+    elif check.kind == "unique":
+        failures = f"(SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+    elif check.kind == "unique_combination":
+        group = ", ".join(cols)
+        failures = f"(SELECT count(*) FROM (SELECT {group} FROM {table} GROUP BY {group} HAVING count(*) > 1))"
+    elif check.kind == "accepted_values":
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in check.values)
+        failures = f"(SELECT count(DISTINCT {c}) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+    elif check.kind == "accepted_range":
+        conds = []
+        if check.min_value is not None:
+            conds.append(f"{c} < {check.min_value}")
+        if check.max_value is not None:
+            conds.append(f"{c} > {check.max_value}")
+        failures = f"(SELECT count(*) FROM {table} WHERE {' OR '.join(conds)})"
+    elif check.kind == "not_null_proportion":
+        observed = (f"(SELECT CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count({c}) AS DOUBLE) / count(*) END "
+                    f"FROM {table})")
+        failures = f"(CASE WHEN {observed} < {check.at_least} THEN 1 ELSE 0 END)"
+    else:
+        raise ValueError(check.kind)
+    return (f"SELECT '{table}' AS table_name, '{check.kind}' AS check_name, '{check.column_name}' AS column_name, "
+            f"CAST({failures} AS BIGINT) AS failures, {observed} AS observed")
+
+
+def _suite_sql(suite: dict[str, list[q.Check]]) -> str:
+    from sightline.plans.sightings import SIGHTINGS_SQL
+    from sightline.plans.weather import WEATHER_SQL
+
+    parts = [_check_sql(t, ch) for t, checks in suite.items() for ch in checks]
+    ctes = [f"weather AS ({WEATHER_SQL})"]
+    if "sightings" in suite:
+        ctes.append(f"sightings AS ({SIGHTINGS_SQL})")
+    body = " UNION ALL ".join(parts)
+    return f"WITH {', '.join(ctes)}, results AS ({body}) SELECT *, failures = 0 AS passed FROM results"
+
+
+def _kind_sql(kind: str) -> str:
+    return _suite_sql({t: cs for t, cs in _only(kind).items() if cs})
+
+
+# One row per declared check of each kind, over stored sources and built models.
+CHECK_NOT_NULL_SQL = _kind_sql("not_null")
+CHECK_UNIQUE_SQL = _kind_sql("unique")
+CHECK_UNIQUE_COMBINATION_SQL = _kind_sql("unique_combination")
+CHECK_ACCEPTED_VALUES_SQL = _kind_sql("accepted_values")
+CHECK_ACCEPTED_RANGE_SQL = _kind_sql("accepted_range")
+CHECK_NOT_NULL_PROPORTION_SQL = _kind_sql("not_null_proportion")
+# The 23 source checks, the 22 weather checks and the 2 sightings checks.
+CHECK_SOURCE_TABLES_SQL = _suite_sql(SOURCE_SUITE)
+CHECK_WEATHER_MODEL_SQL = _suite_sql({"weather": WEATHER_SUITE})
+CHECK_SIGHTINGS_MODEL_SQL = _suite_sql({"sightings": SIGHTINGS_SUITE})

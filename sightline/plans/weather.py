@@ -22,7 +22,7 @@ from sightline.operators.fetch import fetch_from_replies, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
 from sightline.operators.merge import earliest_per_key, merge_versions
 from sightline.plans.context import fresh_store, load
-from sightline.schemas import WEATHER_CACHE, WEATHER_CACHE_COLUMNS, WEATHER_KEY
+from sightline.schemas import WEATHER_CACHE, WEATHER_CACHE_COLUMNS, WEATHER_KEY, WEATHER_MEMBERS
 from sightline.session import run_date
 from sightline.sources.store import TableStore
 
@@ -265,3 +265,70 @@ def backfill_weather_cache_job(spark: SparkSession, data_dir: str, limit: int =
     return backfill_weather_cache(
         store, load(spark, data_dir, "geocoded"), load(spark, data_dir, "weather_service"), limit, as_of
     )
+
+
+def repair_weather_cache_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse repeated cell-day keys to the earliest pull and publish the cache."""
+    store = fresh_store(spark, data_dir, "repair-cache")
+    return store.publish("weather_cache", earliest_per_key(
+        load(spark, data_dir, "weather_cache").select(*WEATHER_CACHE_COLUMNS), WEATHER_KEY, "date_pulled"))
+
+
+# --------------------------------------------------------------- reference SQL
+def _weather_member_sql(column: str, member: str, numeric: bool) -> str:
+    text = f"NULLIF(json_extract_string(data, '$.days[0].{member}'), 'null')"
+    return f"CAST({text} AS FLOAT) AS {column}" if numeric else f"{text} AS {column}"
+
+
+# The weather table: first day's members of each stored payload, typed.
+WEATHER_SQL = (
+    'SELECT hexid, "timestamp", '
+    + ", ".join(_weather_member_sql(c, m, n) for c, m, n in WEATHER_MEMBERS)
+    + " FROM weather_cache WHERE data IS NOT NULL"
+)
+
+# Keys used by locations that the cache lacks, with how many locations use them.
+MISSING_WEATHER_KEYS_SQL = """
+SELECT g.hexid, g."timestamp", CAST(count(*) AS BIGINT) AS reports
+FROM geocoded g
+WHERE g.hexid IS NOT NULL AND g."timestamp" IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM weather_cache c WHERE c.hexid = g.hexid AND c."timestamp" = g."timestamp")
+GROUP BY g.hexid, g."timestamp"
+"""
+
+# The first 900 missing keys in key order, with rank and the leftover flag.
+TAKE_FETCH_BUDGET_SQL = """
+WITH missing AS (
+  SELECT DISTINCT g.hexid, g."timestamp" FROM geocoded g
+  WHERE g.hexid IS NOT NULL AND g."timestamp" IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM weather_cache c WHERE c.hexid = g.hexid AND c."timestamp" = g."timestamp")
+), ranked AS (
+  SELECT hexid, "timestamp", CAST(row_number() OVER (ORDER BY hexid, "timestamp") AS INTEGER) AS rank,
+         count(*) OVER () > 900 AS limit_reached
+  FROM missing
+)
+SELECT * FROM ranked WHERE rank <= 900
+"""
+
+# Keys whose earliest cached reply is a failure, with the locations needing them.
+FAILED_WEATHER_KEYS_SQL = """
+WITH kept AS (
+  SELECT *, row_number() OVER (PARTITION BY hexid, "timestamp"
+                               ORDER BY date_pulled ASC NULLS LAST, data ASC NULLS FIRST) AS rn
+  FROM weather_cache
+), uses AS (
+  SELECT hexid, "timestamp", count(*) AS n FROM geocoded
+  WHERE hexid IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
+)
+SELECT k.hexid, k."timestamp", k.date_pulled, CAST(coalesce(u.n, 0) AS BIGINT) AS reports
+FROM kept k LEFT JOIN uses u ON k.hexid = u.hexid AND k."timestamp" = u."timestamp"
+WHERE k.rn = 1 AND k.data IS NULL
+"""
+
+# The cache with repeated keys collapsed to the earliest pull.
+REPAIR_WEATHER_CACHE_SQL = """
+SELECT hexid, "timestamp", date_pulled, data FROM (
+  SELECT *, row_number() OVER (PARTITION BY hexid, "timestamp"
+                               ORDER BY date_pulled ASC NULLS LAST, data ASC NULLS FIRST) AS rn
+  FROM weather_cache) WHERE rn = 1
+"""
