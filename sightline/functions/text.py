@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (the White_Space property, which
-# covers no-break spaces and tabs; Spark's trim only removes the space).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham space
+# mark, en quad through hair space (U+2000..U+200A), line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (Spark's trim removes only
+    the space).  A plain character-set trim, no regular expression."""
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_join(pieces: Column, sep: str = " ") -> Column:

@@ -36,23 +36,30 @@ def labeled_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def fields_to_record(fields: Column, columns: dict[str, str]) -> list[Column]:
+def label_values(fields: Column) -> Column:
+    """array<struct<label, value>> of a page's field paragraphs, in page order."""
+    return F.transform(
+        fields, lambda f: F.struct(normalize_label(f["raw_label"]).alias("label"), field_value(f).alias("value"))
+    )
+
+
+def fields_to_record(df: DataFrame, fields: str, columns: dict[str, str], keep: list[str]) -> DataFrame:
     """Pivot an array of field structs into one column per wanted label, with no shuffle.
 
     ``columns`` maps output column -> normalized label.  Repeated labels are
-    joined by one space in page order; an absent label is NULL.
+    joined by one space in page order; an absent label is NULL.  Labels and
+    values are computed once per paragraph, in their own projection, and the
+    per-column lookups read that array.
     """
-    with_labels = F.transform(
-        fields, lambda f: F.struct(normalize_label(f["raw_label"]).alias("label"), field_value(f).alias("value"))
-    )
+    labeled = df.select(*keep, label_values(F.col(fields)).alias("_lv"))
     out = []
     for column, label in columns.items():
         values = F.filter(
-            F.transform(F.filter(with_labels, lambda x: x["label"] == F.lit(label)), lambda x: x["value"]),
+            F.transform(F.filter(F.col("_lv"), lambda x: x["label"] == F.lit(label)), lambda x: x["value"]),
             lambda v: v.isNotNull(),
         )
         out.append(F.when(F.size(values) > 0, F.array_join(values, " ")).alias(column))
-    return out
+    return labeled.select(*keep, *out)
 
 
 def has_any_value(columns: list[str]) -> Column:

@@ -96,12 +96,13 @@ def report_headers(parsed: DataFrame) -> DataFrame:
 def report_records(parsed: DataFrame) -> DataFrame:
     """One record per parsed report page: page_id, url, fetched_at, status and the
     18 report values (no version yet)."""
-    values = fields_to_record(F.col("fields"), LABEL_OF_COLUMN)
-    rec = parsed.select(
-        "page_id", "url", "fetched_at", "status", *values,
+    with_header = parsed.select(
+        "page_id", "url", "fetched_at", "status", "fields",
         header_number(F.col("firsts")["header"]).alias("report_number"),
         header_class(F.col("firsts")["class"]).alias("report_class"),
     )
+    keep = ["page_id", "url", "fetched_at", "status", "report_number", "report_class"]
+    rec = fields_to_record(with_header, "fields", LABEL_OF_COLUMN, keep)
     return rec.select("page_id", "url", "fetched_at", "status", *REPORT_VALUE_COLUMNS)
 
 

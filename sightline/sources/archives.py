@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sightline.worker import ship_with_tasks
+from sightline.worker import ship_with_tasks, spread_for_python
 
 ship_with_tasks(__name__)
 
@@ -25,7 +25,7 @@ def unpack_archives(archives: DataFrame, keep: list[str], content_col: str = "co
                     member_filter: str | None = None) -> DataFrame:
     """``keep..., member, size, content``: one row per file member (directories
     excluded).  ``member_filter`` keeps only members with exactly that path."""
-    src = archives.select(*keep, content_col)
+    src = spread_for_python(archives.select(*keep, content_col))
     schema = T.StructType(
         [src.schema[c] for c in keep]
         + [T.StructField("member", T.StringType()), T.StructField("size", T.LongType()),

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from sightline.worker import ship_with_tasks
+from sightline.worker import ship_with_tasks, spread_for_python
 
 ship_with_tasks(__name__)
 
@@ -297,7 +297,7 @@ def parse_pages(
     link_chains = {k: parse_selector(v) for k, v in (link_selectors or {}).items()}
     first_chains = {k: parse_selector(v) for k, v in (first_selectors or {}).items()}
     cols = list(dict.fromkeys(keep + [url_col, html_col]))
-    src = pages.select(*cols)
+    src = spread_for_python(pages.select(*cols))
     out_schema = T.StructType(
         [src.schema[c] for c in keep]
         + [
