@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.text import normalize_label, regex_capture, strip_join
+from sightline.operators.once import select_once
 
 
 def header_number(header_text: Column) -> Column:
@@ -51,7 +52,7 @@ def fields_to_record(df: DataFrame, fields: str, columns: dict[str, str], keep:
     values are computed once per paragraph, in their own projection, and the
     per-column lookups read that array.
     """
-    labeled = df.select(*keep, label_values(F.col(fields)).alias("_lv"))
+    labeled = select_once(df, keep, [label_values(F.col(fields)).alias("_lv")])
     out = []
     for column, label in columns.items():
         values = F.filter(

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sightline.functions.text import format_second
 from sightline.operators.merge import latest_per_key, merge_versions
+from sightline.operators.once import select_once
 from sightline.plans.context import fresh_store, load
 from sightline.plans.site import TRIAL_CRAWL, FULL_CRAWL, crawl_site, parse_report_pages, read_site
 from sightline.schemas import (
@@ -35,11 +36,10 @@ QUARANTINE_SCHEMA = "line_id bigint, batch_id bigint, reason string"
 # ------------------------------------------------------------------ JSON lines
 def _typed_lines(batches: DataFrame) -> DataFrame:
     """Parse each line once: every key as text, then typed, with a rejection reason."""
-    parsed = batches.select(
-        "line_id", "batch_id", "line",
+    parsed = select_once(batches, ["line_id", "batch_id"], [
         F.from_json("line", LINE_SCHEMA, {"mode": "PERMISSIVE"}).alias("_j"),
         F.json_object_keys("line").isNotNull().alias("_object"),
-    )
+    ])
     number_text = F.col("_j")[KEY_OF_COLUMN["report_number"]]
     time_text = F.col("_j")[KEY_OF_COLUMN["pulled_datetime"]]
     number = F.when(number_text.rlike(r"^[0-9]+$"), number_text.try_cast("long"))

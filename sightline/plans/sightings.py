@@ -20,12 +20,14 @@ MATCHED = "_weather_matched"
 
 
 def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame, keep_match_flag: bool = False) -> DataFrame:
-    """Full outer join of reports and locations on the report number, then a left
-    join of day weather on the exact (hexid, timestamp).
+    """Reports and locations joined on the report number (full outer), each
+    location with the day weather of its exact (hexid, timestamp).
 
     Inputs are used as stored (repeated keys multiply rows).  ``number`` and
     ``classification`` prefer the report; ``date`` prefers the location's day
-    (``yyyy-MM-dd``) and falls back to the report's free-text date.
+    (``yyyy-MM-dd``) and falls back to the report's free-text date.  Weather is
+    attached to the locations before the full outer join: only located rows can
+    match it, and each join then runs once.
     """
     r = reports.select(
         "observed", "location_details", "county", "state", "season",
@@ -35,9 +37,9 @@ def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame,
         F.col("number").alias("_location_number"), "title",
         F.col("classification").alias("_location_class"), "timestamp", "latitude", "longitude", "hexid",
     )
-    joined = full_outer_reconcile(r, g, "report_number", "_location_number")
     w = weather.select(*WEATHER_KEY, *SIGHTINGS_WEATHER_COLUMNS)
-    enriched = left_enrich(joined, w, WEATHER_KEY, matched_as=MATCHED if keep_match_flag else None)
+    located = left_enrich(g, w, WEATHER_KEY, matched_as=MATCHED)
+    joined = full_outer_reconcile(r, located, "report_number", "_location_number")
     out = [
         "observed", "location_details", "county", "state", "season", "title", "latitude", "longitude",
         F.coalesce(format_day(F.col("timestamp")), F.col("_report_date")).alias("date"),
@@ -46,8 +48,8 @@ def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame,
         "hexid", *SIGHTINGS_WEATHER_COLUMNS,
     ]
     if keep_match_flag:
-        out.append(MATCHED)
-    return enriched.select(*out)
+        out.append(F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED))
+    return joined.select(*out)
 
 
 def locations_with_weather(geocoded: DataFrame, weather: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from sightline.operators.budget import take_budget
 from sightline.operators.fetch import fetch_from_replies, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
 from sightline.operators.merge import earliest_per_key, merge_versions
+from sightline.operators.once import select_once
 from sightline.plans.context import fresh_store, load
 from sightline.schemas import WEATHER_CACHE, WEATHER_CACHE_COLUMNS, WEATHER_KEY, WEATHER_MEMBERS
 from sightline.session import run_date
@@ -49,23 +50,24 @@ def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
     """Payloads that strict typing would reject, with the first reason:
     'not_json', 'bad_days' or 'bad_number'."""
     data = F.col("data")
-    lenient = parse_payload(data, strict=False)
-    raw_days = F.from_json(data, "struct<days: string>", {"mode": "PERMISSIVE"})["days"]
-    day = F.get(lenient["days"], 0)
+    parsed = select_once(cache.where(data.isNotNull()), ["hexid", "timestamp", "date_pulled"], [
+        parse_payload(data, strict=False).alias("_p"),
+        F.from_json(data, "struct<days: string>", {"mode": "PERMISSIVE"})["days"].alias("_days"),
+        F.json_object_keys(data).isNull().alias("_not_object"),
+    ])
+    day = F.get(F.col("_p")["days"], 0)
     bad_number = F.lit(False)
     for m in NUMERIC_MEMBERS:
         text = null_if_token(day[m])
         bad_number = bad_number | (text.isNotNull() & text.try_cast("float").isNull())
+    raw_days = F.col("_days")
     reason = (
-        F.when(F.json_object_keys(data).isNull(), F.lit("not_json"))
+        F.when(F.col("_not_object"), F.lit("not_json"))
         .when(raw_days.isNotNull() & ~F.ltrim(raw_days).startswith("["), F.lit("bad_days"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return (
-        cache.where(data.isNotNull())
-        .select("hexid", "timestamp", "date_pulled", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return parsed.select("hexid", "timestamp", "date_pulled", reason.alias("reason")).where(
+        F.col("reason").isNotNull())
 
 
 def failed_weather_keys(cache: DataFrame, geocoded: DataFrame) -> DataFrame:
