@@ -186,3 +186,11 @@ SELECT number, title, classification, "timestamp", latitude, longitude, hexid, e
       latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, hexid ASC NULLS FIRST) AS rn
   FROM geocoded) WHERE rn = 1
 """
+
+
+def geocoded_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations extracted from the map exports that lack a required value (number,
+    title, classification, time or position) and so are not merged; with the
+    archive they came from."""
+    _, incomplete = quarantine_incomplete(extract_locations(load(spark, data_dir, "map_archives")))
+    return incomplete.select(*GEOCODED_COLUMNS, "archive_id")

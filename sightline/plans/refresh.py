@@ -8,8 +8,8 @@ Steps, each reading what the previous one published:
 4. refresh ``weather_cache`` within the call budget;
 5. check the sources, then build, check and publish ``weather`` and ``sightings``.
 
-Every completed step is recorded in the published table ``refresh_progress``
-under the run's ``as_of``.  Restarting with the same ``as_of`` skips recorded
+Every completed step is recorded as a marker (``refresh_progress``) under the
+run's ``as_of``.  Restarting with the same ``as_of`` skips recorded
 steps, so a run stopped at any point ends with the same published tables as
 an uninterrupted one.  An error stops the run: tables published before it
 stay published, later ones are untouched.
@@ -21,7 +21,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sightline.plans.context import fresh_store, load
 from sightline.plans.locations import merge_geocoded_batch
@@ -35,23 +34,23 @@ from sightline.sources import files
 from sightline.sources.store import TableStore
 
 STEPS = ["pull_new_reports", "merge_reports", "merge_geocoded", "refresh_weather_cache", "build_warehouse"]
-PROGRESS = T.StructType([T.StructField("as_of", T.TimestampNTZType()), T.StructField("step", T.StringType())])
 
 
 class StopRequested(RuntimeError):
     """Raised to stop a refresh after a given step (used to exercise resumption)."""
 
 
+def _key(as_of: _dt.datetime, step: str) -> str:
+    return f"{as_of:%Y%m%dT%H%M%S}-{step}"
+
+
 def _done_steps(store: TableStore, as_of: _dt.datetime) -> set[str]:
-    progress = store.read_or_empty("refresh_progress", PROGRESS)
-    rows = progress.where(F.col("as_of") == F.lit(as_of).cast("timestamp_ntz")).select("step").collect()
-    return {r["step"] for r in rows}
+    done = store.marks("refresh_progress")
+    return {step for step in STEPS if _key(as_of, step) in done}
 
 
 def _record(store: TableStore, as_of: _dt.datetime, step: str) -> None:
-    progress = store.read_or_empty("refresh_progress", PROGRESS)
-    row = store.spark.createDataFrame([(as_of, step)], PROGRESS)
-    store.publish("refresh_progress", progress.unionByName(row))
+    store.mark("refresh_progress", _key(as_of, step))
 
 
 def batch_lines(store: TableStore) -> DataFrame:

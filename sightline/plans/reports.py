@@ -362,3 +362,10 @@ SELECT event_id, ts, user_id, event_type, value, props FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id
     ORDER BY ts ASC NULLS LAST, (event_id % 3 <> 0) DESC, {_EVENT_TIE}) AS rn FROM events) WHERE rn = 1
 """
+
+
+def report_line_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped lines that cannot be merged: line_id, batch_id, reason
+    ('not_json_object', 'bad_report_number' or 'bad_pulled_datetime')."""
+    _, bad = scan_report_lines(load(spark, data_dir, "report_batches"))
+    return bad

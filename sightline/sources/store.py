@@ -60,6 +60,18 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    # -- markers: tiny facts such as "step X of run Y is done" ----------------
+    def mark(self, name: str, key: str) -> None:
+        """Record ``key`` under ``name`` as an empty marker file (atomic create)."""
+        fs, p = self._fs(f"{self.root}/_markers/{name}/{key}")
+        fs.create(p, True).close()
+
+    def marks(self, name: str) -> set[str]:
+        fs, p = self._fs(f"{self.root}/_markers/{name}")
+        if not fs.exists(p):
+            return set()
+        return {st.getPath().getName() for st in fs.listStatus(p)}
+
     # -- reading and publishing ----------------------------------------------
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version of ``name``, else the seed table, else an error."""
