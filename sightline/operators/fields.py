@@ -9,9 +9,12 @@ from sightline.functions.text import normalize_label, regex_capture, strip_join
 from sightline.operators.once import select_once
 
 
-def header_number(header_text: Column) -> Column:
-    """Digits following the first 'Report # ' of the header, as bigint."""
-    return regex_capture(header_text, r"Report # (\d+)").try_cast("long")
+def header_number(header_text: Column, marker: str = "Report # ") -> Column:
+    """The digits right after the first ``marker`` of the header, as bigint; NULL
+    when there is no marker or no digit follows the first one."""
+    at = F.instr(header_text, marker)
+    after = F.when(at > 0, F.substring(header_text, at + len(marker), 1 << 30))
+    return regex_capture(after, r"^(\d+)").try_cast("long")
 
 
 def header_class(class_text: Column) -> Column:

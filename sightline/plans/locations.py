@@ -77,7 +77,7 @@ def merge_geocoded_batch(store: TableStore, archives: DataFrame) -> DataFrame:
     archive is reported, its rows still flow on).
     """
     batch = extract_locations(archives).checkpoint(eager=True)
-    store.publish("kml_alignment", check_alignment(batch.withColumn("when_text", F.col("timestamp")), ["archive_id"]))
+    store.publish("kml_alignment", check_alignment(batch, ["archive_id"], time_col="timestamp"))
     complete, incomplete = quarantine_incomplete(batch)
     store.publish("geocoded_quarantine", incomplete)
     stored = store.read_or_empty("geocoded", GEOCODED)
@@ -150,9 +150,9 @@ def check_kml_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_map_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed locations of all archives; the alignment check is published alongside."""
     store = fresh_store(spark, data_dir, "locations")
-    archives = load(spark, data_dir, "map_archives")
-    store.publish("kml_alignment", check_alignment(archive_placemarks(archives), ["archive_id"]))
-    return extract_locations(archives).select(*GEOCODED_COLUMNS)
+    batch = extract_locations(load(spark, data_dir, "map_archives")).checkpoint(eager=True)
+    store.publish("kml_alignment", check_alignment(batch, ["archive_id"], time_col="timestamp"))
+    return batch.select(*GEOCODED_COLUMNS)
 
 
 def merge_geocoded_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sightline.functions import cells
 from sightline.functions.text import format_second, null_if_token
-from sightline.functions.weather import NUMERIC_MEMBERS, first_day_columns, parse_payload
+from sightline.functions.weather import NUMERIC_MEMBERS, PAYLOAD_AS_TEXT, first_day_columns, parse_payload
 from sightline.operators.budget import take_budget
 from sightline.operators.fetch import fetch_from_replies, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
@@ -37,22 +37,28 @@ def build_weather(cache: DataFrame, strict: bool = True) -> DataFrame:
     """One typed row per cache row with a payload: hexid, timestamp and 17 measures.
 
     The payload is parsed once per row (one ``from_json`` feeding all columns).
-    Strict mode fails the job on a payload that is not JSON, a ``days`` that is
-    not an array, or a numeric member holding other text.
+    Strict mode fails the job on a payload that is not a JSON object (empty
+    text included), a ``days`` that is not an array of objects, or a numeric
+    member holding other text.
     """
-    parsed = cache.where(F.col("data").isNotNull()).select(
-        "hexid", "timestamp", parse_payload(F.col("data"), strict).alias("_p")
-    )
+    parsed = select_once(cache.where(F.col("data").isNotNull()), ["hexid", "timestamp"], [
+        parse_payload(F.col("data"), strict).alias("_p")])
+    if strict:
+        payload = F.coalesce(F.col("_p"), F.raise_error(F.lit("weather payload is not JSON")).cast(PAYLOAD_AS_TEXT))
+        parsed = parsed.select("hexid", "timestamp", payload.alias("_p"))
     return parsed.select("hexid", "timestamp", *first_day_columns(F.col("_p"), strict))
 
 
 def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
     """Payloads that strict typing would reject, with the first reason:
-    'not_json', 'bad_days' or 'bad_number'."""
+    'not_json' (not one JSON object), 'bad_days' (``days`` present but not an
+    array of objects) or 'bad_number' (a numeric member of the first day holding
+    text that is not a number, or an object, array or boolean)."""
     data = F.col("data")
     parsed = select_once(cache.where(data.isNotNull()), ["hexid", "timestamp", "date_pulled"], [
         parse_payload(data, strict=False).alias("_p"),
         F.from_json(data, "struct<days: string>", {"mode": "PERMISSIVE"})["days"].alias("_days"),
+        F.from_json(data, "struct<days: array<string>>", {"mode": "PERMISSIVE"})["days"].alias("_items"),
         F.json_object_keys(data).isNull().alias("_not_object"),
     ])
     day = F.get(F.col("_p")["days"], 0)
@@ -61,9 +67,11 @@ def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
         text = null_if_token(day[m])
         bad_number = bad_number | (text.isNotNull() & text.try_cast("float").isNull())
     raw_days = F.col("_days")
+    not_array = raw_days.isNotNull() & ~F.ltrim(raw_days).startswith("[")
+    non_object_item = F.exists(F.col("_items"), lambda e: e.isNotNull() & ~F.ltrim(e).startswith("{"))
     reason = (
         F.when(F.col("_not_object"), F.lit("not_json"))
-        .when(raw_days.isNotNull() & ~F.ltrim(raw_days).startswith("["), F.lit("bad_days"))
+        .when(not_array | F.coalesce(non_object_item, F.lit(False)), F.lit("bad_days"))
         .when(bad_number, F.lit("bad_number"))
     )
     return parsed.select("hexid", "timestamp", "date_pulled", reason.alias("reason")).where(

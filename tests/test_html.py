@@ -105,3 +105,14 @@ def test_null_html_gives_no_links(spark):
     parsed = parse_pages(pages, ["page_id"], link_selectors={"nav": "nav ul li"})
     assert extract_links(parsed, ["nav"], ["page_id"]).count() == 0
     assert parsed.where(F.col("links").isNull()).count() == 1
+
+
+def test_header_number_uses_the_first_marker_only(spark):
+    from sightline.operators.fields import header_class, header_number
+
+    df = spark.createDataFrame([("Report # 12 and Report # 13",), ("Report # x, Report # 14",), ("none",),
+                                ("Report #15",), (None,)], "h string")
+    got = [r.n for r in df.select(header_number(F.col("h")).alias("n")).collect()]
+    assert got == [12, None, None, None, None]
+    cls = spark.createDataFrame([("(Class B)",), ("x (a) (b) y",), ("()",), ("no parens",)], "c string")
+    assert [r.k for r in cls.select(header_class(F.col("c")).alias("k")).collect()] == ["Class B", "a) (b", None, None]

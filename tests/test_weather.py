@@ -22,6 +22,20 @@ def cache_of(spark, payloads):
     return spark.createDataFrame([("c", NOON, DAY, p) for p in payloads], CACHE)
 
 
+def test_quarantine_lists_exactly_what_the_strict_build_rejects(spark):
+    payloads = ['{"days": [{"tempmax": "n/a"}]}', "not json", '{"days": 5}', "", '{"days": [5]}', '[1, 2]',
+                '{"days": [{"tempmax": "1e2", "preciptype": {"a": 1}}]}', '{"days": []}', '{"x": 1}']
+    for p in payloads:
+        one = cache_of(spark, [p])
+        quarantined = weather_payload_quarantine(one).count() == 1
+        try:
+            build_weather(one).collect()
+            rejected = False
+        except Exception:
+            rejected = True
+        assert quarantined == rejected, p
+
+
 def test_members_null_text_null_absent_and_later_days(spark):
     payloads = [
         '{"days": [{"tempmax": 61.5, "tempmin": "40", "temp": null, "dew": "null", "preciptype": ["rain","snow"],'
@@ -38,7 +52,8 @@ def test_members_null_text_null_absent_and_later_days(spark):
     assert sum(1 for r in got if all(r[c] is None for c in r.__fields__[2:])) == 2
 
 
-@pytest.mark.parametrize("payload", ['{"days": [{"tempmax": "n/a"}]}', "not json", '{"days": 5}'])
+@pytest.mark.parametrize("payload", ['{"days": [{"tempmax": "n/a"}]}', "not json", '{"days": 5}', "", "[1, 2]",
+                                     '{"days": [5]}', '{"days": [{"tempmax": {"v": 1}}]}'])
 def test_strict_build_fails_on_untypeable_payloads(spark, payload):
     with pytest.raises(Exception):
         build_weather(cache_of(spark, [payload])).collect()
@@ -46,9 +61,10 @@ def test_strict_build_fails_on_untypeable_payloads(spark, payload):
 
 def test_quarantine_names_the_first_reason(spark):
     payloads = ['{"days": [{"tempmax": "n/a"}]}', "not json", '{"days": 5}', '{"days": [{"tempmax": true}]}',
-                '{"days": [{"tempmax": "12.5", "windspeed": "null"}]}', '[1, 2]']
+                '{"days": [{"tempmax": "12.5", "windspeed": "null"}]}', '[1, 2]', "", '{"days": [5]}',
+                '{"days": null}']
     got = sorted(r.reason for r in weather_payload_quarantine(cache_of(spark, payloads)).collect())
-    assert got == ["bad_days", "bad_number", "bad_number", "not_json", "not_json"]
+    assert got == ["bad_days", "bad_days", "bad_number", "bad_number", "not_json", "not_json", "not_json"]
 
 
 def test_earliest_pull_wins_even_a_failure(spark):
