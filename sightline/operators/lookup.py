@@ -28,7 +28,7 @@ def missing_keys(wanted: DataFrame, cache: DataFrame | None, keys: list[str], co
         distinct = present.select(*keys).distinct()
     if cache is None:
         return distinct
-    return distinct.join(cache.select(*keys).where(_not_null(keys)).distinct(), keys, "left_anti")
+    return distinct.join(cache.select(*keys), keys, "left_anti")
 
 
 def full_outer_reconcile(
@@ -39,37 +39,37 @@ def full_outer_reconcile(
 ) -> DataFrame:
     """Full outer join on ``left_key = right_key``; NULL keys never match.
 
-    Rows with a NULL key cannot match, so they skip the shuffle join and are
-    appended as unmatched rows.  This keeps a large NULL group (which would all
-    hash to one partition) out of the sort-merge join.
+    Written as inner join + left-only rows + right-only rows (two anti joins).
+    The result is the same multiset, but every part is a join kind whose skewed
+    partitions AQE splits (it cannot split a full outer join), so one hot key,
+    or a large group of NULL keys kept by an anti join, does not end up in a
+    single task.  The anti joins reuse the shuffles of the inner join.
     """
     lk, rk = F.col(left_key), F.col(right_key)
-    lnull = left.where(lk.isNull())
-    rnull = right.where(rk.isNull())
-    joined = left.where(lk.isNotNull()).join(right.where(rk.isNotNull()), lk == rk, "full_outer")
-    left_only = lnull.select(*[F.col(c) for c in left.columns], *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns])
-    right_only = rnull.select(*[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns], *[F.col(c) for c in right.columns])
-    return joined.unionByName(left_only).unionByName(right_only)
+    right_nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
+    left_nulls = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns]
+    both = left.join(right, lk == rk, "inner").select(*left.columns, *right.columns)
+    left_only = left.join(right.select(rk.alias("_rk")), lk == F.col("_rk"), "left_anti")
+    right_only = right.join(left.select(lk.alias("_lk")), rk == F.col("_lk"), "left_anti")
+    return (
+        both
+        .unionByName(left_only.select(*left.columns, *right_nulls))
+        .unionByName(right_only.select(*left_nulls, *right.columns))
+    )
 
 
 def left_enrich(df: DataFrame, lookup: DataFrame, keys: list[str], matched_as: str | None = None) -> DataFrame:
     """Left join of ``df`` with ``lookup`` on exactly equal keys; NULL keys never match.
 
-    Rows with a NULL key are routed around the join (appended with NULL lookup
-    columns) so that they do not pile into a single join partition.  AQE's skew
-    join splits a hot non-NULL key on the left side.
+    AQE's skew join splits an oversized partition of ``df`` (a hot key, or the
+    rows with NULL keys, which all hash to one partition) across tasks.
     """
     extra = [c for c in lookup.columns if c not in keys]
     lk = lookup
     if matched_as:
         lk = lookup.withColumn(matched_as, F.lit(True))
         extra = extra + [matched_as]
-    has_keys = _not_null(keys)
-    joined = df.where(has_keys).join(lk, keys, "left")
-    unmatched = df.where(~has_keys).select(
-        *df.columns, *[F.lit(None).cast(lk.schema[c].dataType).alias(c) for c in extra]
-    )
-    out = joined.select(*df.columns, *extra).unionByName(unmatched)
+    out = df.join(lk, keys, "left").select(*df.columns, *extra)
     if matched_as:
         out = out.withColumn(matched_as, F.coalesce(F.col(matched_as), F.lit(False)))
     return out

@@ -20,14 +20,12 @@ MATCHED = "_weather_matched"
 
 
 def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame, keep_match_flag: bool = False) -> DataFrame:
-    """Reports and locations joined on the report number (full outer), each
-    location with the day weather of its exact (hexid, timestamp).
+    """Reports and locations joined on the report number (full outer), then the
+    day weather of each location's exact (hexid, timestamp) (left join).
 
     Inputs are used as stored (repeated keys multiply rows).  ``number`` and
     ``classification`` prefer the report; ``date`` prefers the location's day
-    (``yyyy-MM-dd``) and falls back to the report's free-text date.  Weather is
-    attached to the locations before the full outer join: only located rows can
-    match it, and each join then runs once.
+    (``yyyy-MM-dd``) and falls back to the report's free-text date.
     """
     r = reports.select(
         "observed", "location_details", "county", "state", "season",
@@ -38,8 +36,8 @@ def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame,
         F.col("classification").alias("_location_class"), "timestamp", "latitude", "longitude", "hexid",
     )
     w = weather.select(*WEATHER_KEY, *SIGHTINGS_WEATHER_COLUMNS)
-    located = left_enrich(g, w, WEATHER_KEY, matched_as=MATCHED)
-    joined = full_outer_reconcile(r, located, "report_number", "_location_number")
+    joined = left_enrich(full_outer_reconcile(r, g, "report_number", "_location_number"), w, WEATHER_KEY,
+                         matched_as=MATCHED)
     out = [
         "observed", "location_details", "county", "state", "season", "title", "latitude", "longitude",
         F.coalesce(format_day(F.col("timestamp")), F.col("_report_date")).alias("date"),
