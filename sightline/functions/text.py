@@ -59,3 +59,11 @@ def url_path(url: Column) -> Column:
 
 def path_ends_with(url: Column, suffix: str) -> Column:
     return url_path(url).endswith(suffix)
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``null_if_token`` callable from SQL as ``null_if_token(text)``."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION null_if_token(x STRING) RETURNS STRING "
+        "RETURN CASE WHEN x = 'null' THEN NULL ELSE x END"
+    )

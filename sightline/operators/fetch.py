@@ -27,9 +27,13 @@ ship_with_tasks(__name__)
 
 
 def fetch_from_replies(requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
-    """Answer each request from the recorded replies; one reply per key at most."""
-    answers = replies.select(*keys, "status", "body").dropDuplicates(keys)
-    return requests.join(answers, keys, "left")
+    """Answer each request from the recorded replies; one reply per key at most.
+
+    The replies are first cut down to the requested keys (a semi join against
+    the small request table), so only those are deduplicated and joined.
+    """
+    wanted = replies.select(*keys, "status", "body").join(requests.select(*keys), keys, "left_semi")
+    return requests.join(wanted.dropDuplicates(keys), keys, "left")
 
 
 def fetch_with_client(

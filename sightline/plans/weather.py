@@ -120,7 +120,8 @@ def weather_requests(budget: DataFrame, geocoded: DataFrame, base_url: str = DEF
     own = budget.where(F.col("hexid").startswith(prefix)).withColumn("_cell", F.col("hexid"))
     foreign = budget.where(~F.col("hexid").startswith(prefix))
     located = (
-        geocoded.select(*WEATHER_KEY, cells.cell_id(F.col("latitude"), F.col("longitude")).alias("_cell"))
+        geocoded.join(foreign.select(*WEATHER_KEY), WEATHER_KEY, "left_semi")
+        .select(*WEATHER_KEY, cells.cell_id(F.col("latitude"), F.col("longitude")).alias("_cell"))
         .where(F.col("_cell").isNotNull())
         .groupBy(*WEATHER_KEY).agg(F.min("_cell").alias("_cell"))
     )

@@ -116,3 +116,11 @@ def test_header_number_uses_the_first_marker_only(spark):
     assert got == [12, None, None, None, None]
     cls = spark.createDataFrame([("(Class B)",), ("x (a) (b) y",), ("()",), ("no parens",)], "c string")
     assert [r.k for r in cls.select(header_class(F.col("c")).alias("k")).collect()] == ["Class B", "a) (b", None, None]
+
+
+def test_null_token_function_in_sql(spark):
+    from sightline.functions.text import register_sql_functions
+
+    register_sql_functions(spark)
+    got = spark.sql("SELECT null_if_token('null') AS a, null_if_token('NULL') AS b, null_if_token(NULL) AS c").first()
+    assert (got.a, got.b, got.c) == (None, "NULL", None)
