@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RESULT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "observed", "passed"]
 RESULT_SCHEMA = (
@@ -72,15 +73,15 @@ def _outside_range(check: Check) -> Column:
     return cond
 
 
-def _row_check_struct(check: Check, table_name: str) -> tuple[Column, Column]:
-    """(aggregate expression, function of its result giving failures/observed)."""
+def _row_check_aggregate(check: Check) -> Column:
+    """The single aggregate a row-level check needs."""
     c = F.col(check.columns[0])
     if check.kind == "not_null":
-        return F.count_if(c.isNull()), None
+        return F.count_if(c.isNull())
     if check.kind == "accepted_range":
-        return F.count_if(_outside_range(check)), None
+        return F.count_if(_outside_range(check))
     if check.kind == "not_null_proportion":
-        return F.try_divide(F.count(c).cast("double"), F.count(F.lit(1)).cast("double")), None
+        return F.try_divide(F.count(c).cast("double"), F.count(F.lit(1)).cast("double"))
     raise ValueError(check.kind)
 
 
@@ -96,7 +97,7 @@ def _result(table_name: str, check: Check, failures: Column, observed: Column) -
 
 
 def _row_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
-    aggs = [_row_check_struct(ch, table_name)[0].alias(f"_a{i}") for i, ch in enumerate(checks)]
+    aggs = [_row_check_aggregate(ch).alias(f"_a{i}") for i, ch in enumerate(checks)]
     fused = df.agg(*aggs)
     results = []
     for i, ch in enumerate(checks):
@@ -189,8 +190,6 @@ def failing_values(df: DataFrame, table_name: str, checks: list[Check]) -> DataF
 
 
 def _render(df: DataFrame, column: str) -> Column:
-    from pyspark.sql import types as T
-
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
