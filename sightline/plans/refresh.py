@@ -147,8 +147,8 @@ def resume_after_stop_job(spark: SparkSession, data_dir: str, as_of: _dt.datetim
         if not (resumed.has(name) or straight.has(name)):
             continue
         a, b = resumed.read(name), straight.read(name)
-        differ = a.exceptAll(b).union(b.exceptAll(a)).limit(1).count() > 0
-        parts.append((name, a.count(), b.count(), not differ))
+        same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+        parts.append((name, a.count(), b.count(), same))
     schema = "table_name string, resumed_rows bigint, uninterrupted_rows bigint, same boolean"
     return spark.createDataFrame(parts, schema)
 

@@ -272,24 +272,6 @@ def pull_new_reports_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime
     return pull_new_reports(store, load(spark, data_dir, "site_pages"), as_of, trial)
 
 
-# ------------------------------------------------------ the versioned upsert, generic
-def _event_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stand-in batches from the event table: rows with event_id % 3 = 0 are new."""
-    events = load(spark, data_dir, "events")
-    is_new = (F.col("event_id") % 3) == 0
-    return events.where(~is_new), events.where(is_new)
-
-
-def latest_event_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    old, new = _event_batches(spark, data_dir)
-    return merge_versions(old, new, ["user_id"], "ts", keep="latest", tie="new")
-
-
-def earliest_event_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    old, new = _event_batches(spark, data_dir)
-    return merge_versions(old, new, ["user_id"], "ts", keep="earliest", tie="old")
-
-
 # --------------------------------------------------------------- reference SQL
 def _key_sql(column: str) -> str:
     return f"json_extract_string(line, '$.\"{KEY_OF_COLUMN[column]}\"')"
@@ -347,22 +329,6 @@ WHERE b.pulled_datetime IS NOT NULL AND b.pulled_datetime < n.stored_pulled
 REPORTS_ROUND_TRIP_SQL = "SELECT * FROM reports"
 DOCUMENTS_ROUND_TRIP_SQL = "SELECT * FROM documents"
 
-_EVENT_TIE = "event_id ASC NULLS FIRST, event_type ASC NULLS FIRST, value ASC NULLS FIRST, props ASC NULLS FIRST"
-
-# Keep-latest merge of the event batches (new: event_id % 3 = 0).
-LATEST_EVENT_PER_USER_SQL = f"""
-SELECT event_id, ts, user_id, event_type, value, props FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id
-    ORDER BY ts DESC NULLS LAST, (event_id % 3 = 0) DESC, {_EVENT_TIE}) AS rn FROM events) WHERE rn = 1
-"""
-
-# Keep-earliest merge of the event batches (old rows win ties).
-EARLIEST_EVENT_PER_USER_SQL = f"""
-SELECT event_id, ts, user_id, event_type, value, props FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id
-    ORDER BY ts ASC NULLS LAST, (event_id % 3 <> 0) DESC, {_EVENT_TIE}) AS rn FROM events) WHERE rn = 1
-"""
-
 
 def report_line_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped lines that cannot be merged: line_id, batch_id, reason

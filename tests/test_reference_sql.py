@@ -38,8 +38,6 @@ CASES = {
     "reports_csv_round_trip": (reports.reports_csv_round_trip_job, reports.REPORTS_ROUND_TRIP_SQL),
     "documents_csv_round_trip": (reports.documents_csv_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
     "documents_ndjson_round_trip": (reports.documents_ndjson_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
-    "latest_event_per_user": (reports.latest_event_per_user_job, reports.LATEST_EVENT_PER_USER_SQL),
-    "earliest_event_per_user": (reports.earliest_event_per_user_job, reports.EARLIEST_EVENT_PER_USER_SQL),
     "repair_geocoded_state": (locations.repair_geocoded_state_job, locations.REPAIR_GEOCODED_STATE_SQL),
 }
 
