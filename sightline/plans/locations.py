@@ -21,9 +21,8 @@ ARCHIVE_COLUMNS = ["archive_id", "archive_fetched_at"]
 
 
 def scan_archive_placemarks(archives: DataFrame) -> DataFrame:
-    """Raw placemark rows of each archive's ``doc.kml``."""
-    docs = unpack_archives(archives, ["archive_id"], member_filter=KML_MEMBER)
-    return scan_kml(docs, ["archive_id"])
+    """Raw placemark rows of each archive's ``doc.kml``, streamed out of the zip."""
+    return scan_kml(archives, ["archive_id"], zip_member=KML_MEMBER)
 
 
 def archive_placemarks(archives: DataFrame) -> DataFrame:
@@ -37,11 +36,11 @@ def extract_locations(archives: DataFrame) -> DataFrame:
     columns plus ``archive_id`` and ``archive_fetched_at``.
 
     ``extraction_date`` is the date the archive was fetched.  The archive's fetch
-    time is carried through the KML pass (one value per archive), so no join is needed.
+    time is carried through the KML pass (one value per archive), so no join is
+    needed.  An archive that is not a readable zip fails the job.
     """
     src = archives.select("archive_id", F.col("fetched_at").alias("archive_fetched_at"), "content")
-    docs = unpack_archives(src, ARCHIVE_COLUMNS, member_filter=KML_MEMBER)
-    extracted = extract_placemarks(scan_kml(docs, ARCHIVE_COLUMNS), ARCHIVE_COLUMNS)
+    extracted = extract_placemarks(scan_kml(src, ARCHIVE_COLUMNS, zip_member=KML_MEMBER), ARCHIVE_COLUMNS)
     typed = geocode_rows(extracted, F.to_date(F.col("archive_fetched_at")), keep=ARCHIVE_COLUMNS)
     return typed
 

@@ -61,6 +61,7 @@ IMPLIED_END = {
     "a": ({"a"}, set()),
 }
 P_SCOPE_STOP = frozenset("table td th button html".split())
+ROWS_PER_OUTPUT_BATCH = 256
 
 
 def parse_selector(css: str) -> list[tuple[str | None, frozenset[str]]]:
@@ -311,20 +312,23 @@ def parse_pages(
     arrow_schema = to_arrow_schema(out_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            urls = batch.column(url_col).to_pylist()
-            links, firsts, fields = [], [], []
-            for h, u in zip(htmls, urls):
-                lk, fs, fd = read_page(h, u, link_chains, first_chains, field_class)
-                links.append(lk)
-                firsts.append(fs)
-                fields.append(fd)
-            arrays = [batch.column(c) for c in keep] + [
-                pa.array(links, type=arrow_schema.field("links").type),
-                pa.array(firsts, type=arrow_schema.field("firsts").type),
-                pa.array(fields, type=arrow_schema.field("fields").type),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        for whole in batches:
+            # Emit bounded slices so one output batch never holds a whole input batch of pages.
+            for start in range(0, whole.num_rows, ROWS_PER_OUTPUT_BATCH):
+                batch = whole.slice(start, ROWS_PER_OUTPUT_BATCH)
+                htmls = batch.column(html_col).to_pylist()
+                urls = batch.column(url_col).to_pylist()
+                links, firsts, fields = [], [], []
+                for h, u in zip(htmls, urls):
+                    lk, fs, fd = read_page(h, u, link_chains, first_chains, field_class)
+                    links.append(lk)
+                    firsts.append(fs)
+                    fields.append(fd)
+                arrays = [batch.column(c) for c in keep] + [
+                    pa.array(links, type=arrow_schema.field("links").type),
+                    pa.array(firsts, type=arrow_schema.field("firsts").type),
+                    pa.array(fields, type=arrow_schema.field("fields").type),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return src.mapInArrow(run, out_schema)
