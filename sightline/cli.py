@@ -52,7 +52,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"sightline-{args.job}").getOrCreate()
+    from sightline.session import recommended_conf
+
+    builder = SparkSession.builder.appName(f"sightline-{args.job}")
+    for key, value in recommended_conf().items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
     kwargs = {}

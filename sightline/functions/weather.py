@@ -52,7 +52,3 @@ def first_day_columns(payload: Column, strict: bool = True) -> list[Column]:
             value = text
         out.append(value.alias(column))
     return out
-
-
-def is_number_text(text: Column) -> Column:
-    return text.try_cast("float").isNotNull()

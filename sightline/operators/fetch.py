@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline.worker import ship_with_tasks
 
@@ -47,7 +48,9 @@ def fetch_with_client(
     ``partitions`` bounds the number of concurrent callers (the service's
     concurrency limit).  ``client`` must be picklable; it runs on executors.
     """
-    out_schema = requests.schema.add("status", "int").add("body", "string")
+    out_schema = T.StructType(
+        requests.schema.fields + [T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())]
+    )
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
