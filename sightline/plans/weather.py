@@ -18,7 +18,7 @@ from sightline.functions import cells
 from sightline.functions.text import format_second, null_if_token
 from sightline.functions.weather import NUMERIC_MEMBERS, PAYLOAD_AS_TEXT, first_day_columns, parse_payload
 from sightline.operators.budget import take_budget
-from sightline.operators.fetch import fetch_from_replies, replies_to_cache_rows
+from sightline.operators.fetch import fetch_from_replies, fetch_with_client, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
 from sightline.operators.merge import earliest_per_key, merge_versions
 from sightline.operators.once import select_once
@@ -129,7 +129,7 @@ def weather_requests(budget: DataFrame, geocoded: DataFrame, base_url: str = DEF
     keyed = own.unionByName(foreign)
     center = cells.cell_center(F.col("_cell"))
     return keyed.select(
-        *WEATHER_KEY, "rank",
+        *budget.columns,
         center["lat"].alias("center_lat"), center["lon"].alias("center_lon"),
         F.format_string("%s/%.6f,%.6f/%s", F.lit(base_url.rstrip("/")), center["lat"], center["lon"],
                         format_second(F.col("timestamp"))).alias("url"),
@@ -163,26 +163,34 @@ class RefreshResult:
 def refresh_weather_cache(
     store: TableStore,
     geocoded: DataFrame,
-    replies: DataFrame,
+    replies,
     limit: int = DEFAULT_LIMIT,
     as_of: _dt.date | None = None,
     exclude: DataFrame | None = None,
+    client_partitions: int = 4,
 ) -> RefreshResult:
     """One budgeted refresh of the stored cache.
 
-    The replies of the run are stored once (table ``weather_fetches``, timeouts
-    included) before anything reads them; the merged cache is then published
-    as ``weather_cache``.  With no key to call, nothing is written and the stored
-    cache is returned unchanged.
+    ``replies`` is either a table of recorded service replies (hexid, timestamp,
+    status, body), answered by a join, or a client ``fn(request_row) -> (status,
+    body)`` called once per budgeted request (the row carries the request ``url``)
+    by at most ``client_partitions`` concurrent tasks.  The replies of the run
+    are stored once (table ``weather_fetches``, timeouts included) before
+    anything reads them, so a retried task never reaches the cache twice; the
+    merged cache is then published as ``weather_cache``.  With no key to call,
+    nothing is written and the stored cache is returned unchanged.
     """
     as_of = run_date(as_of)
     cache = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
     budget = weather_fetch_budget(geocoded, cache, limit, exclude).checkpoint(eager=True)
     if budget.isEmpty():
         return RefreshResult(cache, 0, 0, False, False)
-    fetched = fetch_from_replies(budget, replies, WEATHER_KEY).select(
-        *WEATHER_KEY, "rank", "limit_reached", F.col("status").cast("int"), "body"
-    )
+    if callable(replies):
+        requests = weather_requests(budget, geocoded)
+        fetched = fetch_with_client(requests, replies, client_partitions, WEATHER_KEY)
+    else:
+        fetched = fetch_from_replies(budget, replies, WEATHER_KEY)
+    fetched = fetched.select(*WEATHER_KEY, "rank", "limit_reached", F.col("status").cast("int"), "body")
     log = store.publish("weather_fetches", fetched)
     stats = log.agg(
         F.count(F.lit(1)).alias("calls"),

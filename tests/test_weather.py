@@ -103,3 +103,21 @@ def test_repeated_budgeted_runs_call_each_key_once(spark, tmp_path):
     assert calls[:2] == [3, 2] and flags[:2] == [True, False]
     cache = {r.hexid: r.data for r in store.read("weather_cache", WEATHER_CACHE).collect()}
     assert cache == {"a": "{}", "b": "{}", "c": "{}", "d": None}  # 'e' timed out: still missing
+
+
+def test_refresh_with_a_live_client_stores_each_reply_once(spark, tmp_path):
+    # Made-up locations in this library's grid, and a made-up service that echoes the URL.
+    geo = spark.createDataFrame([(1, 46.5, -121.25, NOON), (2, 46.5, -121.25, NOON), (3, 40.0, -100.0, NOON)],
+                                "number long, latitude double, longitude double, timestamp timestamp_ntz")
+    from sightline.functions import cells
+
+    geo = geo.withColumn("hexid", cells.cell_id(F.col("latitude"), F.col("longitude")))
+
+    def client(row):
+        return 200, '{"url": "%s", "days": []}' % row["url"]
+
+    store = TableStore(spark, str(tmp_path / "live"))
+    result = refresh_weather_cache(store, geo, client, limit=10, as_of=DAY)
+    assert (result.calls, result.timeouts, result.limit_reached) == (2, 0, False)
+    rows = store.read("weather_cache", WEATHER_CACHE).collect()
+    assert len(rows) == 2 and all("/timeline/" in r.data and "T12:00:00" in r.data for r in rows)
