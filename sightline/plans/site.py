@@ -20,7 +20,7 @@ from sightline.operators.fields import (
     fields_to_record, has_any_value, header_class, header_number, labeled_fields,
 )
 from sightline.operators.links import Hop, crawl_levels, extract_links
-from sightline.operators.lookup import latest_row_per
+from sightline.operators.merge import rank_versions
 from sightline.plans.context import load
 from sightline.schemas import A_AND_G_COLUMN, A_AND_G_KEY, REPORT_COLUMNS, REPORT_TEXT_COLUMNS, REPORT_VALUE_COLUMNS
 from sightline.session import run_clock
@@ -64,8 +64,8 @@ def read_site(pages: DataFrame) -> DataFrame:
 
 def best_fetch_per_url(df: DataFrame) -> DataFrame:
     """A URL's page: its successful fetch with the latest fetched_at, then larger page_id."""
-    return latest_row_per(
-        df.where(F.col("status") == 200), "url", [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]
+    return rank_versions(
+        df.where(F.col("status") == 200), ["url"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()]
     )
 
 
@@ -143,9 +143,9 @@ def broken_report_links(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     listings = parsed.where(path_ends_with(F.col("url"), COUNTY_PAGE))
     links = extract_links(listings, ["caption"], ["url"]).select(F.col("url").alias("listing_url"), "target")
     good = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select(F.col("url").alias("target"))
-    last = latest_row_per(
+    last = rank_versions(
         pages.select(F.col("url").alias("target"), "status", "fetched_at", "page_id"),
-        "target", [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()],
+        ["target"], [F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()],
     ).select("target", F.col("status").alias("last_status"))
     return (
         links.where(F.col("target").isNotNull()).distinct()
