@@ -1,4 +1,7 @@
-"""The lenient HTML pass: links, first texts and field paragraphs."""
+"""The lenient HTML pass: links, first texts and field paragraphs.
+
+Every page below is made up for these tests, some with deliberately broken markup.
+"""
 
 from __future__ import annotations
 

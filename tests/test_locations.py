@@ -1,4 +1,7 @@
-"""Map exports: generated KMZ archives give back the locations they were made from."""
+"""Map exports: generated KMZ archives give back the locations they were made from.
+
+The archives are made up for these tests, some with deliberately missing values.
+"""
 
 from __future__ import annotations
 

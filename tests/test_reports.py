@@ -1,4 +1,8 @@
-"""Scraped JSON lines, merges into stored reports, and the legacy migration."""
+"""Scraped JSON lines, merges into stored reports, and the legacy migration.
+
+The lines, records and reports below are made up for these tests; some lines are
+deliberately truncated or untypeable.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Weather replies: unpacking, strictness, quarantine, budgets and the cache merge."""
+"""Weather replies: unpacking, strictness, quarantine, budgets and the cache merge.
+
+The payloads and replies below are made up for these tests; some are deliberately
+malformed.
+"""
 
 from __future__ import annotations
 
