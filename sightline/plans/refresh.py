@@ -9,9 +9,10 @@ Steps, each reading what the previous one published:
 5. check the sources, then build, check and publish ``weather`` and ``sightings``.
 
 Every completed step is recorded as a marker (``refresh_progress``) under the
-run's ``as_of``.  Restarting with the same ``as_of`` skips recorded
-steps, so a run stopped at any point ends with the same published tables as
-an uninterrupted one.  An error stops the run: tables published before it
+run's ``as_of``; a start marker records the version count of the step's output
+table, so a step whose publish landed just before a stop is recognised too.
+Restarting with the same ``as_of`` skips completed steps, so a run stopped at
+any point ends with the same published tables as an uninterrupted one.  An error stops the run: tables published before it
 stay published, later ones are untouched.
 """
 
@@ -34,6 +35,14 @@ from sightline.sources import files
 from sightline.sources.store import TableStore
 
 STEPS = ["pull_new_reports", "merge_reports", "merge_geocoded", "refresh_weather_cache", "build_warehouse"]
+# The table whose new version marks each step's work as published.
+OUTPUT = {
+    "pull_new_reports": "report_batch",
+    "merge_reports": "reports",
+    "merge_geocoded": "geocoded",
+    "refresh_weather_cache": "weather_cache",
+    "build_warehouse": "warehouse_checks",
+}
 
 
 class StopRequested(RuntimeError):
@@ -53,6 +62,14 @@ def _record(store: TableStore, as_of: _dt.datetime, step: str) -> None:
     store.mark("refresh_progress", _key(as_of, step))
 
 
+def _published_before_stop(store: TableStore, as_of: _dt.datetime, step: str) -> bool:
+    """True when an earlier attempt of ``step`` published its output but stopped
+    before recording it as done (the output gained a version since the start)."""
+    prefix = _key(as_of, step) + "@"
+    started = [int(m[len(prefix):]) for m in store.marks("refresh_started") if m.startswith(prefix)]
+    return bool(started) and store.version_count(OUTPUT[step]) > max(started)
+
+
 def batch_lines(store: TableStore) -> DataFrame:
     """The published scraped batch as ``line_id, batch_id, line`` rows."""
     text = store.spark.read.text(store.current_path("report_batch"))
@@ -74,10 +91,13 @@ def run_full_refresh(
     """Run (or resume) one refresh; returns the warehouse check rows."""
     as_of = run_clock(as_of)
     done = _done_steps(store, as_of)
-    results = None
     for step in STEPS:
-        if step in done and step != "build_warehouse":
+        if step not in done and _published_before_stop(store, as_of, step):
+            _record(store, as_of, step)
+            done.add(step)
+        if step in done:
             continue
+        store.mark("refresh_started", f"{_key(as_of, step)}@{store.version_count(OUTPUT[step])}")
         if step == "pull_new_reports":
             pull_new_reports(store, site_pages, as_of, trial)
         elif step == "merge_reports":
@@ -87,15 +107,13 @@ def run_full_refresh(
         elif step == "refresh_weather_cache":
             refresh_weather_cache(store, store.read("geocoded", GEOCODED), weather_service, limit, as_of.date())
         elif step == "build_warehouse":
-            if step in done and store.has("warehouse_checks"):
-                results = store.read("warehouse_checks")
-            else:
-                results = store.publish("warehouse_checks", build_warehouse(store))
-        if step not in done:
-            _record(store, as_of, step)
+            store.publish("warehouse_checks", build_warehouse(store))
         if stop_after == step:
+            # A stop after the step's publish and before its done marker: the
+            # hardest point to resume from.
             raise StopRequested(step)
-    return results
+        _record(store, as_of, step)
+    return store.read("warehouse_checks")
 
 
 def export_sightings_csv(store: TableStore, sightings: DataFrame) -> DataFrame:
@@ -123,33 +141,34 @@ def run_full_refresh_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime
 
 
 def resume_after_stop_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,
-                          limit: int = DEFAULT_LIMIT, stop_after: str = "merge_geocoded") -> DataFrame:
-    """Stop a refresh after ``stop_after``, restart it, and return the published
-    tables' row counts next to those of an uninterrupted run over the same inputs.
+                          limit: int = DEFAULT_LIMIT, stops: list[str] | None = None) -> DataFrame:
+    """Stop a refresh after each step in turn (after the step published, before it
+    was recorded as done), restart it, and compare the published tables with
+    those of one uninterrupted run over the same inputs.
 
-    Columns: table_name, resumed_rows, uninterrupted_rows, same (the two
-    published versions hold the same rows).
+    Columns: stopped_after, table_name, resumed_rows, uninterrupted_rows, same
+    (the two published versions hold the same rows).
     """
     as_of = run_clock(as_of)
     inputs = (load(spark, data_dir, "site_pages"), load(spark, data_dir, "map_archives"),
               load(spark, data_dir, "weather_service"))
-    resumed = fresh_store(spark, data_dir, "resume")
-    try:
-        run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit, stop_after=stop_after)
-    except StopRequested:
-        pass
-    run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit)
     straight = fresh_store(spark, data_dir, "straight")
     run_full_refresh(straight, *inputs, as_of=as_of, limit=limit)
-
     parts = []
-    for name in ("reports", "geocoded", "weather_cache", "weather", "sightings"):
-        if not (resumed.has(name) or straight.has(name)):
-            continue
-        a, b = resumed.read(name), straight.read(name)
-        same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        parts.append((name, a.count(), b.count(), same))
-    schema = "table_name string, resumed_rows bigint, uninterrupted_rows bigint, same boolean"
+    for stop in stops or STEPS:
+        resumed = fresh_store(spark, data_dir, "resume")
+        try:
+            run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit, stop_after=stop)
+        except StopRequested:
+            pass
+        run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit)
+        for name in ("reports", "geocoded", "weather_cache", "weather", "sightings", "warehouse_checks"):
+            if not (resumed.has(name) or straight.has(name)):
+                continue
+            a, b = resumed.read(name), straight.read(name)
+            same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+            parts.append((stop, name, a.count(), b.count(), same))
+    schema = "stopped_after string, table_name string, resumed_rows bigint, uninterrupted_rows bigint, same boolean"
     return spark.createDataFrame(parts, schema)
 
 

@@ -31,9 +31,10 @@ def test_weather_parses_each_payload_once(spark, tiny):
 
 
 def test_refresh_resumes_to_the_same_tables(spark, tiny):
-    got = {r.table_name: r for r in refresh.resume_after_stop_job(spark, tiny).collect()}
-    assert {"reports", "geocoded", "weather_cache"} <= set(got)
-    assert all(r.same and r.resumed_rows == r.uninterrupted_rows for r in got.values())
+    rows = refresh.resume_after_stop_job(spark, tiny, limit=5).collect()
+    assert {r.stopped_after for r in rows} == set(refresh.STEPS)
+    assert {"reports", "geocoded", "weather_cache", "warehouse_checks"} <= {r.table_name for r in rows}
+    assert all(r.same and r.resumed_rows == r.uninterrupted_rows for r in rows)
 
 
 def test_stored_tables_load_with_declared_types(spark, tiny):
