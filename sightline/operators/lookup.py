@@ -39,18 +39,23 @@ def full_outer_reconcile(
 ) -> DataFrame:
     """Full outer join on ``left_key = right_key``; NULL keys never match.
 
-    Written as inner join + left-only rows + right-only rows (two anti joins).
-    The result is the same multiset, but every part is a join kind whose skewed
-    partitions AQE splits (it cannot split a full outer join), so one hot key,
-    or a large group of NULL keys kept by an anti join, does not end up in a
-    single task.  The anti joins reuse the shuffles of the inner join.
+    Written as inner join + left-only rows + right-only rows.  The result is the
+    same multiset, but every part is a join kind whose skewed partitions AQE
+    splits (it cannot split a full outer join), so one hot key does not end up
+    in a single task.  The price is shuffle volume: each side is shuffled for the
+    inner join and again as the preserved side of its anti join (the other side
+    of an anti join contributes its key column only).  Rows with a NULL key
+    cannot match; they are appended without any shuffle.
     """
     lk, rk = F.col(left_key), F.col(right_key)
+    lnn, rnn = left.where(lk.isNotNull()), right.where(rk.isNotNull())
     right_nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
     left_nulls = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns]
-    both = left.join(right, lk == rk, "inner").select(*left.columns, *right.columns)
-    left_only = left.join(right.select(rk.alias("_rk")), lk == F.col("_rk"), "left_anti")
-    right_only = right.join(left.select(lk.alias("_lk")), rk == F.col("_lk"), "left_anti")
+    both = lnn.join(rnn, lk == rk, "inner").select(*left.columns, *right.columns)
+    left_only = lnn.join(rnn.select(rk.alias("_rk")), lk == F.col("_rk"), "left_anti").unionByName(
+        left.where(lk.isNull()))
+    right_only = rnn.join(lnn.select(lk.alias("_lk")), rk == F.col("_lk"), "left_anti").unionByName(
+        right.where(rk.isNull()))
     return (
         both
         .unionByName(left_only.select(*left.columns, *right_nulls))
