@@ -195,5 +195,7 @@ def _render(df: DataFrame, column: str) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return c.cast("decimal(38,10)").cast("string")
+        # Plain decimal, no exponent and no trailing zeros: 46.5, not 4.65E1 or 46.5000.
+        plain = c.cast("decimal(38,18)").cast("string")
+        return F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return c.cast("string")

@@ -52,3 +52,9 @@ def test_failing_values_name_the_offenders(spark):
         q.not_null("id"), q.unique("id"), q.accepted_values("cls", ["A", "B"])]).collect())
     assert got == [("t", "accepted_values", "cls", "C", 1), ("t", "not_null", "id", None, 1),
                    ("t", "unique", "id", "1", 2)]
+
+
+def test_offending_numbers_render_as_plain_decimals(spark):
+    df = spark.createDataFrame([(46.5,), (46.5,), (100.0,), (100.0,), (1e-7,), (1e-7,)], "x double")
+    got = sorted(r.value for r in q.failing_values(df, "t", [q.unique("x")]).collect())
+    assert got == ["0.0000001", "100", "46.5"]
