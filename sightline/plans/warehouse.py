@@ -254,3 +254,34 @@ CHECK_NOT_NULL_PROPORTION_SQL = _kind_sql("not_null_proportion")
 CHECK_SOURCE_TABLES_SQL = _suite_sql(SOURCE_SUITE)
 CHECK_WEATHER_MODEL_SQL = _suite_sql({"weather": WEATHER_SUITE})
 CHECK_SIGHTINGS_MODEL_SQL = _suite_sql({"sightings": SIGHTINGS_SUITE})
+
+
+def _failing_values_sql(table: str, check: q.Check) -> str | None:
+    cols = [f'"{c}"' for c in check.columns]
+    head = f"SELECT '{table}' AS table_name, '{check.kind}' AS check_name, '{check.column_name}' AS column_name"
+    if check.kind == "not_null":
+        return (f"{head}, CAST(NULL AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS row_count "
+                f"FROM {table} WHERE {cols[0]} IS NULL HAVING count(*) > 0")
+    if check.kind == "unique":
+        c = cols[0]
+        return (f"{head}, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS row_count "
+                f"FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1")
+    if check.kind == "unique_combination":
+        parts = " || '|' || ".join(
+            f"coalesce(strftime({c}, '%Y-%m-%d %H:%M:%S'), '')" if c.strip('"') == "timestamp"
+            else f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols)
+        group = ", ".join(cols)
+        return (f"{head}, {parts} AS value, CAST(count(*) AS BIGINT) AS row_count "
+                f"FROM {table} GROUP BY {group} HAVING count(*) > 1")
+    if check.kind == "accepted_values":
+        c = cols[0]
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in check.values)
+        return (f"{head}, CAST({c} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS row_count "
+                f"FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}) GROUP BY {c}")
+    return None
+
+
+# The offending values behind each failing source check, with their row counts.
+CHECK_FAILING_VALUES_SQL = " UNION ALL ".join(
+    sql for t, checks in SOURCE_SUITE.items() for ch in checks if (sql := _failing_values_sql(t, ch))
+)

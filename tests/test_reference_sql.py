@@ -30,6 +30,7 @@ CASES = {
     "check_source_tables": (warehouse.check_source_tables_job, warehouse.CHECK_SOURCE_TABLES_SQL),
     "check_weather_model": (warehouse.check_weather_model_job, warehouse.CHECK_WEATHER_MODEL_SQL),
     "check_sightings_model": (warehouse.check_sightings_model_job, warehouse.CHECK_SIGHTINGS_MODEL_SQL),
+    "check_failing_values": (warehouse.check_failing_values_job, warehouse.CHECK_FAILING_VALUES_SQL),
     "scan_report_ndjson": (reports.scan_report_ndjson_job, reports.SCAN_REPORT_NDJSON_SQL),
     "merge_report_batch": (reports.merge_report_batch_job, reports.MERGE_REPORT_BATCH_SQL),
     "replace_table_in_place": (reports.replace_table_in_place_job, reports.MERGE_REPORT_BATCH_SQL),
