@@ -334,3 +334,33 @@ WHERE b.pulled_datetime IS NOT NULL AND b.pulled_datetime < n.stored_pulled
 # The stored tables read back unchanged.
 REPORTS_ROUND_TRIP_SQL = "SELECT * FROM reports"
 DOCUMENTS_ROUND_TRIP_SQL = "SELECT * FROM documents"
+
+_COMPARED = [c for c in REPORT_VALUE_COLUMNS if c != "report_number"]
+
+# Per report number of the merge: inserted, kept, updated or refreshed.
+REPORT_MERGE_CHANGES_SQL = f"""
+WITH batch AS ({_LINES_TYPED}),
+united AS (
+  SELECT {', '.join(REPORT_COLUMNS)}, 0 AS src FROM reports
+  UNION ALL SELECT {', '.join(REPORT_COLUMNS)}, 1 AS src FROM batch
+),
+merged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_number
+                                 ORDER BY pulled_datetime DESC NULLS LAST, src DESC, {_TIE_BREAK}) AS rn
+    FROM united) WHERE rn = 1
+),
+prev AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY report_number
+                                 ORDER BY pulled_datetime DESC NULLS LAST, {_TIE_BREAK}) AS rn
+    FROM reports) WHERE rn = 1
+)
+SELECT m.report_number,
+       CASE WHEN p.rn IS NULL THEN 'inserted'
+            WHEN m.src = 0 THEN 'kept'
+            WHEN {' AND '.join(f'm.{c} IS NOT DISTINCT FROM p.{c}' for c in _COMPARED)} THEN 'refreshed'
+            ELSE 'updated' END AS change,
+       p.pulled_datetime AS old_pulled, m.pulled_datetime AS new_pulled
+FROM merged m LEFT JOIN prev p ON m.report_number IS NOT DISTINCT FROM p.report_number
+"""
