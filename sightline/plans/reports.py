@@ -364,3 +364,20 @@ SELECT m.report_number,
        p.pulled_datetime AS old_pulled, m.pulled_datetime AS new_pulled
 FROM merged m LEFT JOIN prev p ON m.report_number IS NOT DISTINCT FROM p.report_number
 """
+
+_NUMBER_TEXT = _key_sql("report_number")
+_TIME_TEXT = _key_sql("pulled_datetime")
+
+# Scraped lines that cannot be merged, with the first reason.
+REPORT_LINE_QUARANTINE_SQL = f"""
+SELECT line_id, batch_id, reason FROM (
+  SELECT line_id, batch_id,
+         CASE WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'not_json_object'
+              WHEN {_NUMBER_TEXT} IS NOT NULL AND NOT regexp_full_match({_NUMBER_TEXT}, '[0-9]+')
+                THEN 'bad_report_number'
+              WHEN {_TIME_TEXT} IS NOT NULL
+                   AND NOT regexp_full_match({_TIME_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN 'bad_pulled_datetime'
+         END AS reason
+  FROM report_batches) WHERE reason IS NOT NULL
+"""

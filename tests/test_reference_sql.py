@@ -37,6 +37,7 @@ CASES = {
     "repair_report_state": (reports.repair_report_state_job, reports.REPAIR_REPORT_STATE_SQL),
     "stale_batch_lines": (reports.stale_batch_lines_job, reports.STALE_BATCH_LINES_SQL),
     "report_merge_changes": (reports.report_merge_changes_job, reports.REPORT_MERGE_CHANGES_SQL),
+    "report_line_quarantine": (reports.report_line_quarantine_job, reports.REPORT_LINE_QUARANTINE_SQL),
     "reports_csv_round_trip": (reports.reports_csv_round_trip_job, reports.REPORTS_ROUND_TRIP_SQL),
     "documents_csv_round_trip": (reports.documents_csv_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
     "documents_ndjson_round_trip": (reports.documents_ndjson_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
