@@ -51,4 +51,9 @@ def test_result_ignores_partitioning(spark):
 def test_plan_limits_each_key_group_on_both_sides_of_the_shuffle(spark):
     df = spark.createDataFrame([(1, t(1), "a", None)], SCHEMA)
     plan = merge_versions(df, df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    lines = plan.split("\n")
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    # One group limit above the shuffle (final) and one below it (partial, map side).
+    assert len(limits) == 2 and limits[0] < exchange < limits[1]
+    assert "Partial" in lines[limits[1]]

@@ -28,6 +28,8 @@ def test_flagship_runs_without_python_and_prunes_columns(spark, tiny):
 def test_weather_parses_each_payload_once(spark, tiny):
     plan = physical(weather.build_weather_job(spark, tiny))
     assert plan.count("from_json(") == 1
+    scan = [line for line in plan.split("\n") if "FileScan" in line and "weather_cache" in line]
+    assert scan and "IsNotNull(data)" in scan[0]
 
 
 def test_refresh_resumes_to_the_same_tables(spark, tiny):
