@@ -10,10 +10,12 @@ without a lookup, and Spark groups positions by rank at three lengths:
    chosen string is unique holds no repeated window and is dropped.
 2. A whole block with its last window (400 bytes or more).  Blocks of equal
    content repeat in full, and one of them stands for all from here on.
-3. Exactly 400 bytes, at every position of the remaining blocks.
+3. The same for parts of twelve windows of the remaining blocks: first the string
+   that the windows of a part have in common, then the part with its last window.
+4. Exactly 400 bytes, at every position of the remaining parts.
 
 So copies of whole documents end at step 2 and only the edges of repeated passages
-are ranked byte by byte.  Ranks at steps 2 and 3 hold two independent 64-bit hashes.
+are ranked byte by byte.  Strings are equal where two independent 64-bit hashes are.
 
 Matches never cross documents.  NULL and empty texts, and texts below 400 bytes,
 lose nothing.  Repeated rows count as further occurrences of their text.
@@ -34,7 +36,7 @@ from sightline.worker import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LENGTH, SAMPLE = 400, 100
+LENGTH, SAMPLE, PART = 400, 100, 12
 SLICE_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -75,11 +77,11 @@ def _first_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_blocks(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Blocks of windows: text number, first and last window start, sampled rank, block rank."""
+    """Blocks of windows: text number, first and last window start, sampled place and rank, block rank."""
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    names = ("text", "low", "high", "sample", "block")
+    names = ("text", "low", "high", "at", "sample", "block")
     if len(data) < LENGTH:
         return {name: np.zeros(0, np.int64) for name in names}
     hashes = RollingHash(data, BASES[0])
@@ -97,7 +99,9 @@ def find_blocks(texts: list[bytes]) -> dict[str, np.ndarray]:
     text = text_of[low]
     before = (ends - sizes)[text]
     block = RollingHash(data, BASES[1]).of(low, high + LENGTH)
-    return dict(zip(names, (text, low - before, high - before, samples[chosen[low]].view(np.int64), block.view(np.int64))))
+    at = chosen[low]
+    ranks = samples[at].view(np.int64), block.view(np.int64)
+    return dict(zip(names, (text, low - before, high - before, at - before, *ranks)))
 
 
 def _blocks(keyed: DataFrame) -> DataFrame:
@@ -108,58 +112,82 @@ def _blocks(keyed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([keys, *map(pa.array, found.values())], ["key", *found])
 
     key = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(run, f"key {key}, low long, high long, sample long, block long")
+    return keyed.mapInArrow(run, f"key {key}, low long, high long, at long, sample long, block long")
 
 
-def _ranked_positions(blocks_of_texts: DataFrame) -> DataFrame:
-    """Rank every window of the listed blocks at its full length."""
+def cut_blocks(data: bytes, blocks: list[dict]) -> dict[str, np.ndarray]:
+    """Parts of at most ``PART`` windows of each block, cut at places counted from its sampled string.
 
+    ``sample`` ranks the string that all windows of an uncut part have in common, and
+    ``ranks`` holds the rank of every window.
+    """
+    hashes, other = (RollingHash(np.frombuffer(data, np.uint8), base) for base in BASES)
+    columns = {name: np.array([b[name] for b in blocks], np.int64) for name in ("low", "high", "at", "done")}
+    nearest, farthest = ((columns["at"] - columns[c]) // PART for c in ("high", "low"))
+    counts = farthest - nearest + 1
+    at, done = np.repeat(columns["at"], counts), np.repeat(columns["done"], counts)
+    part = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - nearest, counts)
+    last, first = at - part * PART, at - part * PART - PART + 1
+    low, high = np.maximum(first, np.repeat(columns["low"], counts)), np.minimum(last, np.repeat(columns["high"], counts))
+    widths = high - low + 1
+    windows = np.arange(widths.sum()) - np.repeat(np.cumsum(widths) - widths - low, widths)
+    return {
+        "low": low, "high": high, "done": done.astype(bool),
+        "sample": hashes.of(last, first + LENGTH).view(np.int64),
+        "block": other.of(low, high + LENGTH).view(np.int64),
+        "ranks": (other.of(windows, windows + LENGTH).view(np.int64), widths),
+    }
+
+
+def _parts(blocks_of_texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             for i, text in enumerate(batch.column("text").to_pylist()):
-                hashes = RollingHash(np.frombuffer(text.encode(), np.uint8), BASES[1])
-                blocks = batch.column("blocks")[i].as_py()
-                for at in range(0, len(blocks), 1000):
-                    part = blocks[at : at + 1000]
-                    counts = np.array([b["high"] - b["low"] + 1 for b in part])
-                    starts = np.concatenate([np.arange(b["low"], b["high"] + 1) for b in part])
-                    columns = {
-                        "key": batch.column("key").take(pa.array(np.full(len(starts), i))),
-                        "start": pa.array(starts),
-                        "sample": pa.array(np.repeat([b["sample"] for b in part], counts)),
-                        "rank": pa.array(hashes.of(starts, starts + LENGTH).view(np.int64)),
-                        "done": pa.array(np.repeat([b["done"] for b in part], counts)),
-                    }
-                    yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+                found = cut_blocks(text.encode(), batch.column("blocks")[i].as_py())
+                ranks, widths = found.pop("ranks")
+                keys = batch.column("key").take(pa.array(np.full(len(widths), i)))
+                ends = pa.array(np.concatenate([[0], np.cumsum(widths)]).astype(np.int32))
+                arrays = [keys, *map(pa.array, found.values()), pa.ListArray.from_arrays(ends, pa.array(ranks))]
+                yield pa.RecordBatch.from_arrays(arrays, ["key", *found, "ranks"])
 
     key = blocks_of_texts.schema["key"].dataType.simpleString()
-    return blocks_of_texts.mapInArrow(run, f"key {key}, start long, sample long, rank long, done boolean")
+    schema = f"key {key}, low long, high long, done boolean, sample long, block long, ranks array<long>"
+    return blocks_of_texts.mapInArrow(run, schema)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Ranges of window starts (``key``, ``low``, ``high``) whose windows occur more than once."""
-    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
-    blocks = save(_blocks(keyed), "blocks")
+def _compare(blocks: DataFrame, extra: str) -> tuple[DataFrame, DataFrame]:
+    """Blocks that repeat in full, and one of each content that may repeat in part.
+
+    ``done`` marks blocks already known to repeat; they stay only to be compared with.
+    """
     samples = blocks.groupBy("sample").agg(
         F.count("*").alias("n"), F.min("block").alias("least"), F.max("block").alias("most")
     )
     repeated = samples.filter("n > 1").select("sample", (F.col("least") != F.col("most")).alias("mixed"))
     shared = save(blocks.join(repeated, "sample"), "shared-blocks")
-
     mixed = shared.filter("mixed")
     contents = mixed.groupBy("sample", "block").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "low", "high")).alias("first")
+        F.count("*").alias("n"), F.max("done").alias("done"), F.min(F.struct("key", "low", "high", extra)).alias("first")
     )
-    copied = mixed.join(contents.filter("n > 1").select("sample", "block"), ["sample", "block"])
-    whole = shared.filter("not mixed").unionByName(copied.select(*shared.columns)).select("key", "low", "high")
+    copied = mixed.join(contents.filter("n > 1").select("sample", "block"), ["sample", "block"], "left_semi")
+    whole = shared.filter("not mixed").unionByName(copied.select(*shared.columns))
+    rest = contents.select("sample", "first.*", (F.col("done") | (F.col("n") > 1)).alias("done"))
+    return whole.filter("not done").select("key", "low", "high"), rest
+
 
-    block = F.struct("first.low", "first.high", "sample", (F.col("n") > 1).alias("done"))
-    wanted = contents.groupBy(F.col("first.key").alias("key")).agg(F.collect_list(block).alias("blocks"))
-    texts = keyed.join(wanted, "key").dropDuplicates(["key"])
-    positions = save(_ranked_positions(texts), "positions")
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """Ranges of window starts (``key``, ``low``, ``high``) whose windows occur more than once."""
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    blocks = save(_blocks(keyed), "blocks").withColumn("done", F.lit(False))
+    whole_blocks, rest = _compare(blocks, "at")
+    wanted = rest.groupBy("key").agg(F.collect_list(F.struct("low", "high", "at", "done")).alias("blocks"))
+    parts = save(_parts(keyed.join(wanted, "key")), "block-parts")
+    whole_parts, rest = _compare(parts, "ranks")
+    windows = rest.select("key", "low", "sample", "done", F.posexplode("ranks").alias("i", "rank"))
+    positions = save(windows.withColumn("low", F.col("low") + F.col("i")).drop("i"), "positions")
     ranks = positions.groupBy("sample", "rank").agg(F.count("*").alias("n")).filter("n > 1")
-    single = positions.filter("not done").join(ranks.select("sample", "rank"), ["sample", "rank"], "left_semi")
-    return whole.unionByName(single.select("key", F.col("start").alias("low"), F.col("start").alias("high")))
+    single = positions.filter("not done").join(ranks, ["sample", "rank"], "left_semi")
+    return whole_blocks.unionByName(whole_parts).unionByName(single.select("key", "low", F.col("low").alias("high")))
 
 
 def remove_repeated_substrings(docs: DataFrame, with_text: bool = True) -> DataFrame:
