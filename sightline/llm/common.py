@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,10 +43,21 @@ def save(df: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that survive lost executors, and work
     that several of them need is done once.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
+    return save_at(df, new_run_dir(df.sparkSession, label))
+
+
+def save_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def saved_for_a_while(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``save``, for a large table of which nothing is read after the block."""
+    path = new_run_dir(df.sparkSession, label)
+    yield save_at(df, path)
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:

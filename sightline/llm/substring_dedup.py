@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.common import read_table, row_key, save, text_slices
+from sightline.llm.common import read_table, row_key, save, saved_for_a_while, text_slices
 from sightline.worker import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -160,11 +160,12 @@ def _compare(blocks: DataFrame, extra: str) -> tuple[DataFrame, DataFrame]:
 
     ``done`` marks blocks already known to repeat; they stay only to be compared with.
     """
-    samples = blocks.groupBy("sample").agg(
-        F.count("*").alias("n"), F.min("block").alias("least"), F.max("block").alias("most")
-    )
-    repeated = samples.filter("n > 1").select("sample", (F.col("least") != F.col("most")).alias("mixed"))
-    shared = save(blocks.join(repeated, "sample"), "shared-blocks")
+    with saved_for_a_while(blocks, "blocks") as blocks:
+        samples = blocks.groupBy("sample").agg(
+            F.count("*").alias("n"), F.min("block").alias("least"), F.max("block").alias("most")
+        )
+        repeated = samples.filter("n > 1").select("sample", (F.col("least") != F.col("most")).alias("mixed"))
+        shared = save(blocks.join(repeated, "sample"), "shared-blocks")
     mixed = shared.filter("mixed")
     contents = mixed.groupBy("sample", "block").agg(
         F.count("*").alias("n"), F.max("done").alias("done"), F.min(F.struct("key", "low", "high", extra)).alias("first")
@@ -178,11 +179,10 @@ def _compare(blocks: DataFrame, extra: str) -> tuple[DataFrame, DataFrame]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Ranges of window starts (``key``, ``low``, ``high``) whose windows occur more than once."""
     keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
-    blocks = save(_blocks(keyed), "blocks").withColumn("done", F.lit(False))
+    blocks = _blocks(keyed).withColumn("done", F.lit(False))
     whole_blocks, rest = _compare(blocks, "at")
     wanted = rest.groupBy("key").agg(F.collect_list(F.struct("low", "high", "at", "done")).alias("blocks"))
-    parts = save(_parts(keyed.join(wanted, "key")), "block-parts")
-    whole_parts, rest = _compare(parts, "ranks")
+    whole_parts, rest = _compare(_parts(keyed.join(wanted, "key")), "ranks")
     windows = rest.select("key", "low", "sample", "done", F.posexplode("ranks").alias("i", "rank"))
     positions = save(windows.withColumn("low", F.col("low") + F.col("i")).drop("i"), "positions")
     ranks = positions.groupBy("sample", "rank").agg(F.count("*").alias("n")).filter("n > 1")
