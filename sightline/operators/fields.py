@@ -13,7 +13,7 @@ def header_number(header_text: Column, marker: str = "Report # ") -> Column:
     """The digits right after the first ``marker`` of the header, as bigint; NULL
     when there is no marker or no digit follows the first one."""
     at = F.instr(header_text, marker)
-    after = F.when(at > 0, F.substring(header_text, at + len(marker), 1 << 30))
+    after = F.when(at > 0, F.substring(header_text, at + len(marker), F.length(header_text)))
     return regex_capture(after, r"^(\d+)").try_cast("long")
 
 
@@ -40,29 +40,22 @@ def labeled_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def label_values(fields: Column) -> Column:
-    """array<struct<label, value>> of a page's field paragraphs, in page order."""
-    return F.transform(
-        fields, lambda f: F.struct(normalize_label(f["raw_label"]).alias("label"), field_value(f).alias("value"))
-    )
-
-
 def fields_to_record(df: DataFrame, fields: str, columns: dict[str, str], keep: list[str]) -> DataFrame:
     """Pivot an array of field structs into one column per wanted label, with no shuffle.
 
-    ``columns`` maps output column -> normalized label.  Repeated labels are
-    joined by one space in page order; an absent label is NULL.  Labels and
-    values are computed once per paragraph, in their own projection, and the
-    per-column lookups read that array.
+    ``columns`` maps output column -> normalized label.  The text nodes of repeated
+    labels are joined in page order like those of one paragraph; only if that gives
+    nothing does the first link's text stand in.  An absent label is NULL.  Labels
+    are normalized once per paragraph, in their own projection.
     """
-    labeled = select_once(df, keep, [label_values(F.col(fields)).alias("_lv")])
+    labels = F.transform(fields, lambda f: normalize_label(f["raw_label"]))
+    labeled = select_once(df, [*keep, fields], [labels.alias("_labels")])
     out = []
     for column, label in columns.items():
-        values = F.filter(
-            F.transform(F.filter(F.col("_lv"), lambda x: x["label"] == F.lit(label)), lambda x: x["value"]),
-            lambda v: v.isNotNull(),
-        )
-        out.append(F.when(F.size(values) > 0, F.array_join(values, " ")).alias(column))
+        same = F.filter(fields, lambda f, i: F.get("_labels", i) == F.lit(label))
+        value = strip_join(F.flatten(F.transform(same, lambda f: f["texts"])))
+        link = F.get(F.filter(F.transform(same, lambda f: f["link_text"]), lambda t: t.isNotNull()), 0)
+        out.append(F.when(F.size(same) > 0, F.when(value == "", link).otherwise(value)).alias(column))
     return labeled.select(*keep, *out)
 
 

@@ -25,7 +25,7 @@ def unpack_archives(archives: DataFrame, keep: list[str], content_col: str = "co
                     member_filter: str | None = None) -> DataFrame:
     """``keep..., member, size, content``: one row per file member (directories
     excluded).  ``member_filter`` keeps only members with exactly that path."""
-    src = spread_for_python(archives.select(*keep, content_col))
+    src = spread_for_python(archives.select(*keep, content_col), keep[0])
     schema = T.StructType(
         [src.schema[c] for c in keep]
         + [T.StructField("member", T.StringType()), T.StructField("size", T.LongType()),
@@ -38,7 +38,6 @@ def unpack_archives(archives: DataFrame, keep: list[str], content_col: str = "co
             blobs = batch.column(content_col).to_pylist()
             kept = {c: batch.column(c).to_pylist() for c in keep}
             for i, blob in enumerate(blobs):
-                out = {c: [] for c in keep} | {"member": [], "size": [], "content": []}
                 if blob is None:
                     continue
                 with zipfile.ZipFile(io.BytesIO(blob)) as archive:
@@ -46,12 +45,7 @@ def unpack_archives(archives: DataFrame, keep: list[str], content_col: str = "co
                         if info.is_dir() or (member_filter is not None and info.filename != member_filter):
                             continue
                         data = archive.read(info)
-                        for c in keep:
-                            out[c].append(kept[c][i])
-                        out["member"].append(info.filename)
-                        out["size"].append(len(data))
-                        out["content"].append(data)
-                if out["member"]:
-                    yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                        row = {c: kept[c][i] for c in keep} | {"member": info.filename, "size": len(data), "content": data}
+                        yield pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
     return src.mapInArrow(run, schema)

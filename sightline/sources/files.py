@@ -4,13 +4,15 @@ CSV defaults lose information: they trim spaces, escape quotes with a
 backslash, split quoted line breaks on read and read ``""`` as NULL.  These
 options write quotes RFC 4180 style (doubled), keep padding, read multi-line
 records, and tell NULL (an unquoted empty field) from the empty string (a
-quoted ``""``) by giving the reader a NULL marker that never occurs.  Columns
+quoted ``""``) by giving the reader a fresh random NULL marker.  Columns
 are read as text by header name and then cast, so types are never inferred and
 a column's position in the file does not matter.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,6 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
     "inferSchema": "false",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -65,7 +66,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     types (a text that does not fit fails the job); without one, every column is
     text.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    # The marker stands for NULL, so it must be a text that no value can equal.
+    raw = spark.read.options(**CSV_READ_OPTIONS, nullValue=f"null-{uuid.uuid4()}").csv(path)
     if schema is None:
         return raw
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

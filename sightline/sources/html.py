@@ -20,7 +20,9 @@ class tokens.
 The tree is built leniently: void elements never open, an end tag closes the
 nearest open element of its name (and anything left open inside it), an end
 tag with nothing to close is ignored, and block starts close an open ``<p>`` the
-way HTML does.  Script and style text is raw text and never yields elements.
+way HTML does.  Neither reaches out of the table cell, caption or table it stands
+in, and the end tag of a text style closes that style alone, so a stray or missing
+tag does not detach what surrounds it.  Script and style text is raw text and never yields elements.
 """
 
 from __future__ import annotations
@@ -58,8 +60,11 @@ IMPLIED_END = {
     "thead": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "a": ({"a"}, set()),
+    "a": ({"a"}, {"td", "th", "caption", "table"}),
 }
+TABLE_TAGS = frozenset("table caption thead tbody tfoot tr td th".split())
+CLOSING_STOPS = frozenset("td th caption table".split())
+TEXT_STYLES = frozenset("b big code em font i nobr s small strike strong tt u".split())
 P_SCOPE_STOP = frozenset("table td th button html".split())
 ROWS_PER_OUTPUT_BATCH = 256
 
@@ -202,10 +207,17 @@ class PageReader(HTMLParser):
             self._close_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
-        self._flush_text_node()
+        stops = frozenset({"table"} - {tag}) if tag in TABLE_TAGS else CLOSING_STOPS
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                self._close_to(i)
+                self._flush_text_node()
+                if tag in TEXT_STYLES:
+                    for fn in self.stack.pop(i).on_close:
+                        fn()
+                else:
+                    self._close_to(i)
+                return
+            if self.stack[i].tag in stops:
                 return
 
     def handle_data(self, data):
@@ -292,13 +304,13 @@ def parse_pages(
 ) -> DataFrame:
     """Add ``links``, ``firsts`` (map name -> text) and ``fields`` to each page row.
 
-    Only ``keep`` columns plus the html and url are shipped to Python; filter and
-    project before calling so that the scan prunes everything else.
+    Only ``keep`` columns (the unique row id first) plus the html and url are shipped
+    to Python; filter and project before calling so that the scan prunes the rest.
     """
     link_chains = {k: parse_selector(v) for k, v in (link_selectors or {}).items()}
     first_chains = {k: parse_selector(v) for k, v in (first_selectors or {}).items()}
     cols = list(dict.fromkeys(keep + [url_col, html_col]))
-    src = spread_for_python(pages.select(*cols))
+    src = spread_for_python(pages.select(*cols), keep[0])
     out_schema = T.StructType(
         [src.schema[c] for c in keep]
         + [

@@ -130,6 +130,22 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add a few rows to the current version of ``name``, without rewriting it.
+
+        They go into one file, which appears whole or not at all.
+        """
+        path = self.current_path(name)
+        if path is None:
+            self.publish(name, df)
+        else:
+            df.coalesce(1).write.mode("append").parquet(path)
+
+    def read_all(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows of every version of ``name``: a log with one version per run."""
+        paths = [path for _, path, ok in self._versions(name) if ok]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def publish_with(self, name: str, writer) -> str:
         """Publish files written by ``writer(path)`` (any format) as the next
         version of ``name``; returns the version's path."""

@@ -16,16 +16,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def spread_for_python(df):
-    """Give a Python pass at least one partition per core.
-
-    A table stored as one large file (or row group) scans as a single
-    partition, which would run a whole Python pass in one task.  Such an input is
-    spread round-robin over the session's default parallelism first; an input
-    that already has enough partitions (any large table) is left as it is, so
-    no shuffle is added at scale.
+def spread_for_python(df, row_id: str):
+    """Spread the input of a slow Python pass over tasks by its unique row id.
+
+    Pages and archives cost far more to parse than to move, and their sizes
+    differ, so the number of files they arrive in should not decide how many
+    tasks share the work.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(row_id)
