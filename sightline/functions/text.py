@@ -32,6 +32,16 @@ def regex_capture(c: Column, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))
 
 
+MONTHS = ["january", "february", "march", "april", "may", "june",
+          "july", "august", "september", "october", "november", "december"]
+
+
+def month_number(name: Column) -> Column:
+    """1 to 12 for a full English month name in any case; NULL for other text."""
+    position = F.array_position(F.array(*map(F.lit, MONTHS)), F.lower(strip_unicode(name)))
+    return F.nullif(position, F.lit(0)).cast("int")
+
+
 def normalize_label(c: Column) -> Column:
     """A field label as a column name: colons removed, spaces to '_', lower case."""
     return F.lower(F.translate(c, " :", "_"))

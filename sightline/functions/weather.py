@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.functions.json import STRICT
 from sightline.functions.text import null_if_token
 from sightline.schemas import WEATHER_MEMBERS
 
@@ -22,15 +23,22 @@ def parse_payload(data: Column, strict: bool = True) -> Column:
     Strict parsing fails the job on text that is not JSON or on a ``days`` that
     is not an array; lenient parsing gives NULL instead.
     """
-    options = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
-    return F.from_json(data, PAYLOAD_AS_TEXT, options)
+    return F.from_json(data, PAYLOAD_AS_TEXT, STRICT | {"mode": "FAILFAST"} if strict else STRICT)
+
+
+def number_or_null(text: Column) -> Column:
+    """Decimal text as float, NULL for any other text.
+
+    A plain cast would also take Java's type suffixes, as in ``12f``, and ``NaN``.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("float"))
 
 
 def strict_float(text: Column, what: str) -> Column:
     """Cast text to float, failing the job on text that is not a number."""
     return F.when(text.isNull(), F.lit(None).cast("float")).otherwise(
         F.coalesce(
-            text.try_cast("float"),
+            number_or_null(text),
             F.raise_error(F.concat(F.lit(f"weather member {what} is not a number: "), text)),
         ).cast("float")
     )
@@ -47,7 +55,7 @@ def first_day_columns(payload: Column, strict: bool = True) -> list[Column]:
     for column, member, numeric in WEATHER_MEMBERS:
         text = null_if_token(day[member])
         if numeric:
-            value = strict_float(text, member) if strict else text.try_cast("float")
+            value = strict_float(text, member) if strict else number_or_null(text)
         else:
             value = text
         out.append(value.alias(column))

@@ -33,7 +33,7 @@ def fetch_from_replies(requests: DataFrame, replies: DataFrame, keys: list[str])
     The replies are first cut down to the requested keys (a semi join against
     the small request table), so only those are deduplicated and joined.
     """
-    wanted = replies.select(*keys, "status", "body").join(requests.select(*keys), keys, "left_semi")
+    wanted = replies.select(*keys, "status", "latency_ms", "body").join(requests.select(*keys), keys, "left_semi")
     return requests.join(wanted.dropDuplicates(keys), keys, "left")
 
 
@@ -45,8 +45,9 @@ def fetch_with_client(
 ) -> DataFrame:
     """Call ``client(row_dict) -> (status, body)`` once per request row.
 
-    ``partitions`` bounds the number of concurrent callers (the service's
-    concurrency limit).  ``client`` must be picklable; it runs on executors.
+    A call that raises counts as unanswered, so that it neither fails the run nor
+    repeats the calls made before it.  ``partitions`` bounds the number of concurrent
+    callers (the service's concurrency limit).  ``client`` must be picklable; it runs on executors.
     """
     out_schema = T.StructType(
         requests.schema.fields + [T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())]
@@ -56,7 +57,10 @@ def fetch_with_client(
         for pdf in batches:
             statuses, bodies = [], []
             for row in pdf.to_dict("records"):
-                status, body = client(row)
+                try:
+                    status, body = client(row)
+                except Exception:
+                    status, body = None, None
                 statuses.append(status)
                 bodies.append(body)
             yield pdf.assign(status=pd.array(statuses, dtype="Int32"), body=bodies)

@@ -8,19 +8,24 @@ retried; the earliest pull of a key wins.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions import cells
+from sightline.functions.json import STRICT, is_json_object
 from sightline.functions.text import format_second, null_if_token
-from sightline.functions.weather import NUMERIC_MEMBERS, PAYLOAD_AS_TEXT, first_day_columns, parse_payload
+from sightline.functions.weather import (
+    NUMERIC_MEMBERS, PAYLOAD_AS_TEXT, first_day_columns, number_or_null, parse_payload,
+)
 from sightline.operators.budget import take_budget
 from sightline.operators.fetch import fetch_from_replies, fetch_with_client, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
-from sightline.operators.merge import earliest_per_key, merge_versions
+from sightline.operators.merge import earliest_per_key, merge_versions, rank_versions
 from sightline.operators.once import select_once
 from sightline.plans.context import fresh_store, load
 from sightline.schemas import WEATHER_CACHE, WEATHER_CACHE_COLUMNS, WEATHER_KEY, WEATHER_MEMBERS
@@ -28,8 +33,8 @@ from sightline.session import run_date
 from sightline.sources.store import TableStore
 
 DEFAULT_LIMIT = 900
-# Timeline endpoint of the public weather service the cache was filled from.
-DEFAULT_WEATHER_URL = "https://weather.visualcrossing.com/VisualCrossingWebServices/rest/services/timeline"
+# Stands in for the address of the weather service in use.
+EXAMPLE_SERVICE_URL = "https://weather.example.org/timeline/"
 
 
 # --------------------------------------------------------------------------- build
@@ -42,9 +47,10 @@ def build_weather(cache: DataFrame, strict: bool = True) -> DataFrame:
     member holding other text.
     """
     parsed = select_once(cache.where(F.col("data").isNotNull()), ["hexid", "timestamp"], [
-        parse_payload(F.col("data"), strict).alias("_p")])
+        parse_payload(F.col("data"), strict).alias("_p"), is_json_object(F.col("data")).alias("_object")])
     if strict:
-        payload = F.coalesce(F.col("_p"), F.raise_error(F.lit("weather payload is not JSON")).cast(PAYLOAD_AS_TEXT))
+        refused = F.raise_error(F.lit("weather payload is not JSON")).cast(PAYLOAD_AS_TEXT)
+        payload = F.when(F.col("_object"), F.col("_p")).otherwise(refused)
         parsed = parsed.select("hexid", "timestamp", payload.alias("_p"))
     return parsed.select("hexid", "timestamp", *first_day_columns(F.col("_p"), strict))
 
@@ -57,15 +63,15 @@ def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
     data = F.col("data")
     parsed = select_once(cache.where(data.isNotNull()), ["hexid", "timestamp", "date_pulled"], [
         parse_payload(data, strict=False).alias("_p"),
-        F.from_json(data, "struct<days: string>", {"mode": "PERMISSIVE"})["days"].alias("_days"),
-        F.from_json(data, "struct<days: array<string>>", {"mode": "PERMISSIVE"})["days"].alias("_items"),
-        F.json_object_keys(data).isNull().alias("_not_object"),
+        F.from_json(data, "struct<days: string>", STRICT)["days"].alias("_days"),
+        F.from_json(data, "struct<days: array<string>>", STRICT)["days"].alias("_items"),
+        (~is_json_object(data)).alias("_not_object"),
     ])
     day = F.get(F.col("_p")["days"], 0)
     bad_number = F.lit(False)
     for m in NUMERIC_MEMBERS:
         text = null_if_token(day[m])
-        bad_number = bad_number | (text.isNotNull() & text.try_cast("float").isNull())
+        bad_number = bad_number | (text.isNotNull() & number_or_null(text).isNull())
     raw_days = F.col("_days")
     not_array = raw_days.isNotNull() & ~F.ltrim(raw_days).startswith("[")
     non_object_item = F.exists(F.col("_items"), lambda e: e.isNotNull() & ~F.ltrim(e).startswith("{"))
@@ -107,33 +113,27 @@ def weather_fetch_budget(geocoded: DataFrame, cache: DataFrame | None, limit: in
     return take_budget(missing, WEATHER_KEY, limit).select(*WEATHER_KEY, "rank", "limit_reached")
 
 
-def weather_requests(budget: DataFrame, geocoded: DataFrame, base_url: str = DEFAULT_WEATHER_URL) -> DataFrame:
-    """One request per budgeted key: ``{base}/{lat},{lon}/{yyyy-MM-ddTHH:mm:ss}``
-    from the cell centre (not the sighting point).
+def weather_requests(budget: DataFrame, geocoded: DataFrame, base_url: str) -> DataFrame:
+    """One ``request`` per budgeted key, ``{base_url}{lat},{lon}/{yyyy-MM-ddTHH:mm:ss}``,
+    with the ``latitude`` and ``longitude`` asked for.
 
-    A key whose hexid is from this library's grid uses that cell's centre.  A
-    hexid from another grid has no computable centre; it uses the centre of
-    this grid's cell that holds the key's locations (the smallest such cell id).
-    The service key and query options are added by the client at call time.
+    A hexid of this library's grid asks for its cell's centre.  One of another grid
+    has no computable centre; it asks for the centre of this grid's cell that holds
+    one of its locations (the smallest such cell id), the same for all its keys.
+    The client adds the service's access key at call time.
     """
     prefix = f"hex{cells.DEFAULT_RESOLUTION}:"
-    own = budget.where(F.col("hexid").startswith(prefix)).withColumn("_cell", F.col("hexid"))
-    foreign = budget.where(~F.col("hexid").startswith(prefix))
+    own = F.col("hexid").startswith(prefix)
     located = (
-        geocoded.join(foreign.select(*WEATHER_KEY), WEATHER_KEY, "left_semi")
-        .select(*WEATHER_KEY, cells.cell_id(F.col("latitude"), F.col("longitude")).alias("_cell"))
-        .where(F.col("_cell").isNotNull())
-        .groupBy(*WEATHER_KEY).agg(F.min("_cell").alias("_cell"))
-    )
-    foreign = foreign.join(located, WEATHER_KEY, "left")
-    keyed = own.unionByName(foreign)
-    center = cells.cell_center(F.col("_cell"))
-    return keyed.select(
-        *budget.columns,
-        center["lat"].alias("center_lat"), center["lon"].alias("center_lon"),
-        F.format_string("%s/%.6f,%.6f/%s", F.lit(base_url.rstrip("/")), center["lat"], center["lon"],
-                        format_second(F.col("timestamp"))).alias("url"),
+        geocoded.join(budget.where(~own).select("hexid").distinct(), "hexid", "left_semi")
+        .groupBy("hexid").agg(F.min(cells.cell_id(F.col("latitude"), F.col("longitude"))).alias("_cell"))
     )
+    cell = F.when(own, F.col("hexid")).otherwise(F.col("_cell"))
+    center = cells.cell_center(cell)
+    asked = budget.join(located, "hexid", "left").select(
+        *budget.columns, center["lat"].alias("latitude"), center["lon"].alias("longitude"))
+    return asked.withColumn("request", F.format_string(
+        "%s%.6f,%.6f/%s", F.lit(base_url), F.col("latitude"), F.col("longitude"), format_second(F.col("timestamp"))))
 
 
 def fetch_weather_payloads(budget: DataFrame, replies: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -151,6 +151,14 @@ def merge_cache(cache: DataFrame | None, new_rows: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------- refreshes
+# One row per call to the service, timeouts (NULL status) included.
+WEATHER_CALLS = T.StructType([
+    T.StructField("run", T.IntegerType()), *WEATHER_CACHE.fields[:2],
+    T.StructField("called_on", T.DateType()), T.StructField("status", T.IntegerType()),
+    T.StructField("latency_ms", T.IntegerType()), T.StructField("body", T.StringType()),
+])
+
+
 @dataclass
 class RefreshResult:
     cache: DataFrame
@@ -160,76 +168,173 @@ class RefreshResult:
     published: bool
 
 
+def _adopt_cache(store: TableStore) -> None:
+    """Publish the stored cache once with one row per key; later runs only add rows to it."""
+    version = store.current_path("weather_cache")
+    if version is None or version.rsplit("/", 1)[-1] not in store.marks("weather_cache_adopted"):
+        stored = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
+        _replace_cache(store, earliest_per_key(stored, WEATHER_KEY, "date_pulled"))
+
+
+def _replace_cache(store: TableStore, cache: DataFrame) -> None:
+    store.publish("weather_cache", cache)
+    store.mark("weather_cache_adopted", store.current_path("weather_cache").rsplit("/", 1)[-1])
+
+
+def cache_replies(store: TableStore) -> None:
+    """Add the replies of the last run's calls to the cache, unless they are there.
+
+    A run stores its replies before this, so one that stopped in between is
+    completed here by the next, and no call is repeated.
+    """
+    last = store.current_path("weather_calls")
+    if last is None or last.rsplit("/", 1)[-1] in store.marks("weather_calls_cached"):
+        return
+    _adopt_cache(store)
+    calls = store.read("weather_calls", WEATHER_CALLS)
+    # At most one run's calls, so the cache is only scanned for them, never shuffled.
+    keys = F.broadcast(calls.select(*WEATHER_KEY))
+    held = store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_KEY).join(keys, WEATHER_KEY, "left_semi")
+    rows = calls.join(held.distinct().checkpoint(eager=True), WEATHER_KEY, "left_anti").where("status is not null")
+    store.append("weather_cache", rows.select(
+        *WEATHER_KEY, F.col("called_on").alias("date_pulled"), F.when(F.col("status") == 200, F.col("body")).alias("data")))
+    store.mark("weather_calls_cached", last.rsplit("/", 1)[-1])
+
+
+def _call_service(store: TableStore, budget: DataFrame, geocoded: DataFrame, replies, as_of: _dt.date,
+                  client_partitions: int, base_url: str | None) -> tuple[int, int]:
+    """Call the budgeted keys, store the replies once, then cache them: (calls, timeouts)."""
+    if callable(replies):
+        if base_url is None:
+            raise ValueError("a live client needs the base_url of its service")
+        fetched = fetch_with_client(weather_requests(budget, geocoded, base_url), replies, client_partitions, WEATHER_KEY)
+        fetched = fetched.withColumn("latency_ms", F.lit(None))
+    else:
+        fetched = fetch_from_replies(budget, replies, WEATHER_KEY)
+    run = store.version_count("weather_calls") + 1
+    log = store.publish("weather_calls", fetched.select(
+        F.lit(run).alias("run"), *WEATHER_KEY, F.lit(as_of).cast("date").alias("called_on"),
+        F.col("status").cast("int"), F.col("latency_ms").cast("int"), "body"))
+    counts = log.agg(F.count("*").alias("calls"), F.count_if(F.col("status").isNull()).alias("timeouts")).first()
+    cache_replies(store)
+    return counts["calls"], counts["timeouts"]
+
+
 def refresh_weather_cache(
     store: TableStore,
     geocoded: DataFrame,
     replies,
     limit: int = DEFAULT_LIMIT,
     as_of: _dt.date | None = None,
-    exclude: DataFrame | None = None,
     client_partitions: int = 4,
+    base_url: str | None = None,
 ) -> RefreshResult:
     """One budgeted refresh of the stored cache.
 
     ``replies`` is either a table of recorded service replies (hexid, timestamp,
-    status, body), answered by a join, or a client ``fn(request_row) -> (status,
-    body)`` called once per budgeted request (the row carries the request ``url``)
-    by at most ``client_partitions`` concurrent tasks.  The replies of the run
-    are stored once (table ``weather_fetches``, timeouts included) before
-    anything reads them, so a retried task never reaches the cache twice; the
-    merged cache is then published as ``weather_cache``.  With no key to call,
-    nothing is written and the stored cache is returned unchanged.
+    status, latency_ms, body), answered by a join, or a client ``fn(request_row) ->
+    (status, body)`` called once per budgeted request (the row carries the
+    ``request`` built from ``base_url``) by at most ``client_partitions`` concurrent
+    tasks.  The replies of a run are stored in the log ``weather_calls`` before
+    anything reads them, and then added to ``weather_cache``.  Keys that are called
+    are absent from the cache, so a run writes its own rows and nothing else.  With
+    no key to call, nothing is written and the stored cache is returned unchanged.
     """
-    as_of = run_date(as_of)
+    cache_replies(store)
     cache = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
-    budget = weather_fetch_budget(geocoded, cache, limit, exclude).checkpoint(eager=True)
-    if budget.isEmpty():
-        return RefreshResult(cache, 0, 0, False, False)
-    if callable(replies):
-        requests = weather_requests(budget, geocoded)
-        fetched = fetch_with_client(requests, replies, client_partitions, WEATHER_KEY)
-    else:
-        fetched = fetch_from_replies(budget, replies, WEATHER_KEY)
-    fetched = fetched.select(*WEATHER_KEY, "rank", "limit_reached", F.col("status").cast("int"), "body")
-    log = store.publish("weather_fetches", fetched)
-    stats = log.agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.count_if(F.col("status").isNull()).alias("timeouts"),
-        F.max(F.col("limit_reached").cast("int")).alias("flag"),
-    ).first()
-    merged = merge_cache(cache, replies_to_cache_rows(log, WEATHER_KEY, as_of))
-    published = store.publish("weather_cache", merged)
-    return RefreshResult(published, stats["calls"], stats["timeouts"], bool(stats["flag"]), True)
+    missing = missing_keys(geocoded, cache, WEATHER_KEY)
+    budget = take_budget(missing, WEATHER_KEY, limit).checkpoint(eager=True)
+    first = budget.select("limit_reached").first()
+    if first is None:
+        return RefreshResult(cache, 0, 0, limit == 0 and not missing.isEmpty(), False)
+    calls, timeouts = _call_service(store, budget, geocoded, replies, run_date(as_of), client_partitions, base_url)
+    cache = store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
+    return RefreshResult(cache, calls, timeouts, first["limit_reached"], True)
 
 
 def backfill_weather_cache(
     store: TableStore,
     geocoded: DataFrame,
-    replies: DataFrame,
+    replies,
     limit: int = DEFAULT_LIMIT,
     as_of: _dt.date | None = None,
     max_runs: int | None = None,
+    client_partitions: int = 4,
+    base_url: str | None = None,
+) -> DataFrame:
+    """Call every missing key once, at most ``limit`` per run, and return the final cache.
+
+    The missing keys are found once; each run takes the next ones in key order.
+    The log ``weather_calls`` lasts between runs: a backfill that stopped goes on
+    with the keys that it has no call for on ``as_of``, timeouts included.
+    """
+    as_of = run_date(as_of)
+    cache_replies(store)
+    _adopt_cache(store)
+    called = store.read_all("weather_calls", WEATHER_CALLS).where(F.col("called_on") == F.lit(as_of))
+    missing = missing_keys(geocoded, store.read("weather_cache", WEATHER_CACHE), WEATHER_KEY)
+    pending = missing.join(called.select(*WEATHER_KEY), WEATHER_KEY, "left_anti").checkpoint(eager=True)
+    for budget in islice(_budgets(pending, limit), max_runs):
+        _call_service(store, budget, geocoded, replies, as_of, client_partitions, base_url)
+    return store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
+
+
+def _budgets(pending: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """The keys of ``pending`` in order, at most ``limit`` at a time."""
+    while limit > 0:
+        budget = take_budget(pending, WEATHER_KEY, limit).checkpoint(eager=True)
+        last = budget.agg(F.max(F.struct(F.col("hexid"), F.col("timestamp").cast("string").alias("time")))).first()[0]
+        if last is None:
+            return
+        yield budget
+        same_cell = (F.col("hexid") == last["hexid"]) & (F.col("timestamp") > F.lit(last["time"]).cast("timestamp_ntz"))
+        pending = pending.where((F.col("hexid") > last["hexid"]) | same_cell)
+
+
+def retry_failed_weather(
+    store: TableStore,
+    geocoded: DataFrame,
+    replies,
+    limit: int = DEFAULT_LIMIT,
+    as_of: _dt.date | None = None,
+    client_partitions: int = 4,
+    base_url: str | None = None,
 ) -> DataFrame:
-    """Repeat budgeted refreshes until no callable key is missing.
+    """Call the cached failures that locations still use once more, at most ``limit`` per
+    run, and put good replies in their place.
 
-    Keys that timed out are recorded in the published table ``weather_timeouts``
-    and never called again by this backfill; the cache and that table are
-    published after every run, so a stopped backfill resumes where it left off.
-    Returns the final cache with repeated keys collapsed (earliest pull wins).
+    A key with any reply in the cache keeps its earliest one and is not called.  The
+    log of calls lasts, so after a stop no key is called again on the same day and
+    replies that had not reached the cache still do.
     """
-    key_schema = T.StructType(WEATHER_CACHE.fields[:2])
-    runs = 0
-    while max_runs is None or runs < max_runs:
-        timeouts = store.read_or_empty("weather_timeouts", key_schema)
-        result = refresh_weather_cache(store, geocoded, replies, limit, as_of, exclude=timeouts)
-        if not result.published:
-            break
-        runs += 1
-        if result.timeouts:
-            new_timeouts = store.read("weather_fetches").where(F.col("status").isNull()).select(*WEATHER_KEY)
-            store.publish("weather_timeouts", timeouts.unionByName(new_timeouts).distinct())
-    final = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
-    return merge_cache(None, final)
+    as_of = run_date(as_of)
+
+    def today() -> DataFrame:
+        return store.read_all("weather_calls", WEATHER_CALLS).where(F.col("called_on") == F.lit(as_of))
+
+    def heal(cache: DataFrame) -> None:
+        good = today().where("status = 200 and body is not null").select(
+            *WEATHER_KEY, F.struct(F.col("called_on").alias("date_pulled"), F.col("body").alias("data")).alias("_new"))
+        new = F.when(F.col("data").isNull(), F.col("_new"))
+        _replace_cache(store, cache.join(good, WEATHER_KEY, "left").select(
+            *WEATHER_KEY, F.coalesce(new["date_pulled"], "date_pulled").alias("date_pulled"), F.coalesce("data", new["data"]).alias("data")))
+
+    cache_replies(store)
+    cache = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
+    heal(rank_versions(cache, WEATHER_KEY, [F.col("data").isNull(), F.col("date_pulled").asc_nulls_last(), F.col("data")]))
+    failed = store.read("weather_cache", WEATHER_CACHE).where("data is null").select(*WEATHER_KEY)
+    wanted = failed.join(geocoded.select(*WEATHER_KEY), WEATHER_KEY, "left_semi")
+    pending = wanted.join(today().select(*WEATHER_KEY), WEATHER_KEY, "left_anti").checkpoint(eager=True)
+    for budget in _budgets(pending, limit):
+        _call_service(store, budget, geocoded, replies, as_of, client_partitions, base_url)
+        heal(store.read("weather_cache", WEATHER_CACHE))
+    return store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
+
+
+def weather_fetch_log(store: TableStore) -> DataFrame:
+    """Every call made so far: its run, key, day, status, latency and whether its reply was stored."""
+    calls = store.read_all("weather_calls", WEATHER_CALLS)
+    return calls.select("run", *WEATHER_KEY, "called_on", "status", "latency_ms", F.col("status").isNotNull().alias("stored"))
 
 
 # -------------------------------------------------------------------------- jobs
@@ -254,10 +359,20 @@ def take_fetch_budget_job(spark: SparkSession, data_dir: str, limit: int = DEFAU
     return weather_fetch_budget(load(spark, data_dir, "geocoded"), load(spark, data_dir, "weather_cache"), limit)
 
 
-def build_weather_requests_job(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def build_weather_requests_job(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT,
+                               base_url: str = EXAMPLE_SERVICE_URL) -> DataFrame:
+    """The requests of the next run; ``base_url`` is the service's address, with a final '/'."""
     geocoded = load(spark, data_dir, "geocoded")
-    budget = weather_fetch_budget(geocoded, load(spark, data_dir, "weather_cache"), limit)
-    return weather_requests(budget, geocoded)
+    budget = weather_fetch_budget(geocoded, load(spark, data_dir, "weather_cache"), limit).checkpoint(eager=True)
+    return weather_requests(budget, geocoded, base_url).select(*WEATHER_KEY, "latitude", "longitude", "request")
+
+
+def weather_fetch_log_job(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT,
+                          as_of: _dt.date | None = None) -> DataFrame:
+    """Backfill the weather cache and list every call that took."""
+    store = fresh_store(spark, data_dir, "fetch-log")
+    backfill_weather_cache(store, load(spark, data_dir, "geocoded"), load(spark, data_dir, "weather_service"), limit, as_of)
+    return weather_fetch_log(store)
 
 
 def fetch_weather_payloads_job(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT,
@@ -286,6 +401,14 @@ def backfill_weather_cache_job(spark: SparkSession, data_dir: str, limit: int =
     )
 
 
+def retry_failed_weather_job(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT,
+                             as_of: _dt.date | None = None) -> DataFrame:
+    store = fresh_store(spark, data_dir, "retry")
+    return retry_failed_weather(
+        store, load(spark, data_dir, "geocoded"), load(spark, data_dir, "weather_service"), limit, as_of
+    )
+
+
 def repair_weather_cache_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated cell-day keys to the earliest pull and publish the cache."""
     store = fresh_store(spark, data_dir, "repair-cache")
