@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 
 def jobs() -> dict[str, Callable]:
-    from sightline.plans import locations, refresh, reports, sightings, site, warehouse, weather
+    from sightline.plans import catch_up, csv_state, locations, refresh, reports, sightings, site, warehouse, weather, withdrawals
     from sightline.streaming import merges
 
     found = {}
-    for module in (site, reports, locations, weather, sightings, warehouse, refresh, merges):
+    for module in (site, reports, locations, weather, sightings, warehouse, refresh, catch_up, csv_state, withdrawals, merges):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name[: -len("_job")]] = fn
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--output", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--store", help="folder of the lasting tables: a job builds on what the last one published there")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -52,12 +53,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from sightline.plans.context import STORE_DIR_CONF
     from sightline.session import recommended_conf
 
     builder = SparkSession.builder.appName(f"sightline-{args.job}")
     for key, value in recommended_conf().items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.store:
+        spark.conf.set(STORE_DIR_CONF, args.store)
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
     kwargs = {}

@@ -37,7 +37,18 @@ def full_outer_reconcile(
     left_key: str,
     right_key: str,
 ) -> DataFrame:
-    """Full outer join on ``left_key = right_key``; NULL keys never match.
+    """All rows of ``reconcile_parts``: a full outer join on the two keys."""
+    with_right, left_only = reconcile_parts(left, right, left_key, right_key)
+    return with_right.unionByName(left_only, allowMissingColumns=True).select(*left.columns, *right.columns)
+
+
+def reconcile_parts(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+) -> tuple[DataFrame, DataFrame]:
+    """(rows with a right side, left-only rows) of a full outer join on ``left_key = right_key``; NULL keys never match.
 
     Written as inner join + left-only rows + right-only rows.  The result is the
     same multiset, but every part is a join kind whose skewed partitions AQE
@@ -49,18 +60,13 @@ def full_outer_reconcile(
     """
     lk, rk = F.col(left_key), F.col(right_key)
     lnn, rnn = left.where(lk.isNotNull()), right.where(rk.isNotNull())
-    right_nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
     left_nulls = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left.columns]
     both = lnn.join(rnn, lk == rk, "inner").select(*left.columns, *right.columns)
     left_only = lnn.join(rnn.select(rk.alias("_rk")), lk == F.col("_rk"), "left_anti").unionByName(
         left.where(lk.isNull()))
     right_only = rnn.join(lnn.select(lk.alias("_lk")), rk == F.col("_lk"), "left_anti").unionByName(
         right.where(rk.isNull()))
-    return (
-        both
-        .unionByName(left_only.select(*left.columns, *right_nulls))
-        .unionByName(right_only.select(*left_nulls, *right.columns))
-    )
+    return both.unionByName(right_only.select(*left_nulls, *right.columns)), left_only
 
 
 def left_enrich(df: DataFrame, lookup: DataFrame, keys: list[str], matched_as: str | None = None) -> DataFrame:

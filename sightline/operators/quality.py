@@ -126,9 +126,6 @@ def offending_groups(df: DataFrame, check: Check) -> DataFrame:
             df.where(c.isNotNull() & ~c.isin(list(check.values)))
             .groupBy(c).agg(F.count(F.lit(1)).alias("row_count"))
         )
-    if check.kind == "not_null":
-        c = cols[0]
-        return df.where(c.isNull()).groupBy(c).agg(F.count(F.lit(1)).alias("row_count"))
     raise ValueError(f"{check.kind} has no offending values")
 
 
@@ -168,13 +165,19 @@ def failing_values(df: DataFrame, table_name: str, checks: list[Check]) -> DataF
     The value is NULL for not_null; for a combination the parts joined by '|',
     timestamps as ``yyyy-MM-dd HH:mm:ss``; numbers in plain decimal.
     """
+    required = [c for c in checks if c.kind == "not_null"]
     parts = []
+    if required:
+        counts = _row_checks(df, table_name, required).where("failures > 0")
+        parts.append(counts.select(
+            "table_name", "check_name", "column_name", F.lit(None).cast("string").alias("value"),
+            F.col("failures").alias("row_count")))
     for ch in checks:
-        if ch.kind not in GROUPED + ("not_null",):
+        if ch.kind not in GROUPED:
             continue
         groups = offending_groups(df, ch)
         rendered = [_render(groups, c) for c in ch.columns]
-        value = F.lit(None).cast("string") if ch.kind == "not_null" else F.concat_ws("|", *rendered)
+        value = F.concat_ws("|", *rendered)
         if ch.kind == "unique_combination":
             value = F.concat_ws("|", *[F.coalesce(r, F.lit("")) for r in rendered])
         parts.append(

@@ -3,7 +3,7 @@ folder, merge into the stored ``geocoded`` table, and index grid cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import cells
@@ -22,7 +22,7 @@ ARCHIVE_COLUMNS = ["archive_id", "archive_fetched_at"]
 
 def scan_archive_placemarks(archives: DataFrame) -> DataFrame:
     """Raw placemark rows of each archive's ``doc.kml``, streamed out of the zip."""
-    return scan_kml(archives, ["archive_id"], zip_member=KML_MEMBER)
+    return scan_kml(archives, ["archive_id"], zip_member=KML_MEMBER).where("placemark_pos is not null")
 
 
 def archive_placemarks(archives: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def archive_placemarks(archives: DataFrame) -> DataFrame:
 
 def extract_locations(archives: DataFrame) -> DataFrame:
     """Typed locations of every report folder of every archive: the geocoded
-    columns plus ``archive_id`` and ``archive_fetched_at``.
+    columns plus ``archive_id`` and ``archive_fetched_at``.  A folder without a
+    placemark gives a row of NULLs.
 
     ``extraction_date`` is the date the archive was fetched.  The archive's fetch
     time is carried through the KML pass (one value per archive), so no join is
@@ -69,16 +70,19 @@ def merge_geocoded(stored: DataFrame | None, batch: DataFrame, flag_new: str | N
     return merged.select(*GEOCODED_COLUMNS, *([flag_new] if flag_new else []))
 
 
-def merge_geocoded_batch(store: TableStore, archives: DataFrame) -> DataFrame:
+def merge_geocoded_batch(store: TableStore, archives: DataFrame, part: str = "") -> DataFrame:
     """Extract every archive, quarantine incomplete rows, merge and publish ``geocoded``.
 
+    ``part`` (such as ``/epoch=3``) keeps the check and the quarantine of one batch
+    of a stream beside those of the others.
+
     The per-archive alignment check is published as ``kml_alignment`` (a failing
     archive is reported, its rows still flow on).
     """
     batch = extract_locations(archives).checkpoint(eager=True)
-    store.publish("kml_alignment", check_alignment(batch, ["archive_id"], time_col="timestamp"))
+    store.publish(f"kml_alignment{part}", check_alignment(batch, ["archive_id"], time_col="timestamp"))
     complete, incomplete = quarantine_incomplete(batch)
-    store.publish("geocoded_quarantine", incomplete)
+    store.publish(f"geocoded_quarantine{part}", incomplete)
     stored = store.read_or_empty("geocoded", GEOCODED)
     return store.publish("geocoded", merge_geocoded(stored, complete))
 
@@ -112,6 +116,27 @@ def geocoded_merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
                     F.col("extraction_date").alias("new_extraction"))
 
 
+def moved_locations(archives: DataFrame) -> DataFrame:
+    """Reports whose map position differs from that in the last earlier export that has
+    one: both positions, the distance in metres and whether the grid cell changed."""
+    src = archives.select("archive_id", F.col("fetched_at").alias("archive_fetched_at"), "content")
+    placed = extract_placemarks(scan_kml(src, ARCHIVE_COLUMNS, zip_member=KML_MEMBER), ARCHIVE_COLUMNS).where(
+        "number is not null and latitude is not null and longitude is not null")
+    first = placed.groupBy("number", *ARCHIVE_COLUMNS).agg(
+        F.min(F.struct("folder_pos", "latitude", "longitude")).alias("_p"))
+    # One row per export, so the history of a number is short.
+    exports = Window.partitionBy("number").orderBy("archive_fetched_at", "archive_id")
+    both = first.select(
+        "number", "archive_id", F.lag("archive_id").over(exports).alias("previous_archive_id"),
+        F.lag("_p.latitude").over(exports).alias("old_latitude"), F.lag("_p.longitude").over(exports).alias("old_longitude"),
+        "_p.latitude", "_p.longitude",
+    )
+    old, new = [(F.col(f"{a}latitude"), F.col(f"{a}longitude")) for a in ("old_", "")]
+    moved = both.where(F.col("previous_archive_id").isNotNull() & ((old[0] != new[0]) | (old[1] != new[1])))
+    return moved.select(
+        "*", cells.distance_m(*old, *new).alias("distance_m"), (cells.cell_id(*old) != cells.cell_id(*new)).alias("cell_changed"))
+
+
 def index_cells(geocoded: DataFrame, res: int = cells.DEFAULT_RESOLUTION) -> DataFrame:
     """Each location with the id and centre of its grid cell."""
     with_cell = geocoded.select("number", "latitude", "longitude",
@@ -146,6 +171,10 @@ def check_kml_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_alignment(archive_placemarks(load(spark, data_dir, "map_archives")), ["archive_id"])
 
 
+def moved_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moved_locations(load(spark, data_dir, "map_archives"))
+
+
 def extract_map_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed locations of all archives; the alignment check is published alongside."""
     store = fresh_store(spark, data_dir, "locations")

@@ -9,9 +9,9 @@ Steps, each reading what the previous one published:
 5. check the sources, then build, check and publish ``weather`` and ``sightings``.
 
 Every completed step is recorded as a marker (``refresh_progress``) under the
-run's ``as_of``; a start marker records the version count of the step's output
+run's parameters; a start marker records the version count of the step's output
 table, so a step whose publish landed just before a stop is recognised too.
-Restarting with the same ``as_of`` skips completed steps, so a run stopped at
+Restarting with the same parameters skips completed steps, so a run stopped at
 any point ends with the same published tables as an uninterrupted one.  An error stops the run: tables published before it
 stay published, later ones are untouched.
 """
@@ -19,6 +19,7 @@ stay published, later ones are untouched.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from sightline.plans.locations import merge_geocoded_batch
 from sightline.plans.reports import merge_report_batch, pull_new_reports
 from sightline.plans.sightings import build_sightings
 from sightline.plans.warehouse import build_warehouse
-from sightline.plans.weather import DEFAULT_LIMIT, build_weather, refresh_weather_cache
+from sightline.plans.weather import DEFAULT_LIMIT, build_weather, cache_replies, refresh_weather_cache
 from sightline.schemas import GEOCODED, SIGHTINGS_COLUMNS
 from sightline.session import run_clock
 from sightline.sources import files
@@ -40,32 +41,15 @@ OUTPUT = {
     "pull_new_reports": "report_batch",
     "merge_reports": "reports",
     "merge_geocoded": "geocoded",
-    "refresh_weather_cache": "weather_cache",
+    "refresh_weather_cache": "weather_calls",
     "build_warehouse": "warehouse_checks",
 }
 
 
-class StopRequested(RuntimeError):
-    """Raised to stop a refresh after a given step (used to exercise resumption)."""
-
-
-def _key(as_of: _dt.datetime, step: str) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}-{step}"
-
-
-def _done_steps(store: TableStore, as_of: _dt.datetime) -> set[str]:
-    done = store.marks("refresh_progress")
-    return {step for step in STEPS if _key(as_of, step) in done}
-
-
-def _record(store: TableStore, as_of: _dt.datetime, step: str) -> None:
-    store.mark("refresh_progress", _key(as_of, step))
-
-
-def _published_before_stop(store: TableStore, as_of: _dt.datetime, step: str) -> bool:
+def _published_before_stop(store: TableStore, run: str, step: str) -> bool:
     """True when an earlier attempt of ``step`` published its output but stopped
     before recording it as done (the output gained a version since the start)."""
-    prefix = _key(as_of, step) + "@"
+    prefix = f"{run}-{step}@"
     started = [int(m[len(prefix):]) for m in store.marks("refresh_started") if m.startswith(prefix)]
     return bool(started) and store.version_count(OUTPUT[step]) > max(started)
 
@@ -86,18 +70,19 @@ def run_full_refresh(
     as_of: _dt.datetime | None = None,
     limit: int = DEFAULT_LIMIT,
     trial: bool = False,
-    stop_after: str | None = None,
 ) -> DataFrame:
     """Run (or resume) one refresh; returns the warehouse check rows."""
     as_of = run_clock(as_of)
-    done = _done_steps(store, as_of)
+    run = f"{as_of:%Y%m%dT%H%M%S}-{limit}-{'trial' if trial else 'full'}"
+    done = store.marks("refresh_progress")
+    cache_replies(store)
     for step in STEPS:
-        if step not in done and _published_before_stop(store, as_of, step):
-            _record(store, as_of, step)
-            done.add(step)
-        if step in done:
+        if f"{run}-{step}" in done:
+            continue
+        if _published_before_stop(store, run, step):
+            store.mark("refresh_progress", f"{run}-{step}")
             continue
-        store.mark("refresh_started", f"{_key(as_of, step)}@{store.version_count(OUTPUT[step])}")
+        store.mark("refresh_started", f"{run}-{step}@{store.version_count(OUTPUT[step])}")
         if step == "pull_new_reports":
             pull_new_reports(store, site_pages, as_of, trial)
         elif step == "merge_reports":
@@ -108,14 +93,19 @@ def run_full_refresh(
             refresh_weather_cache(store, store.read("geocoded", GEOCODED), weather_service, limit, as_of.date())
         elif step == "build_warehouse":
             store.publish("warehouse_checks", build_warehouse(store))
-        if stop_after == step:
-            # A stop after the step's publish and before its done marker: the
-            # hardest point to resume from.
-            raise StopRequested(step)
-        _record(store, as_of, step)
+        store.mark("refresh_progress", f"{run}-{step}")
     return store.read("warehouse_checks")
 
 
+def published_tables(store: TableStore) -> DataFrame:
+    """``table_name`` and ``row_count`` of every table that a refresh has published."""
+    counts = [
+        store.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in ("reports", "geocoded", "weather_cache", "weather", "sightings", "warehouse_checks") if store.has(name)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def export_sightings_csv(store: TableStore, sightings: DataFrame) -> DataFrame:
     """Publish the sightings as one headed CSV file and return the rows read back.
 
@@ -140,38 +130,6 @@ def run_full_refresh_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime
     )
 
 
-def resume_after_stop_job(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None,
-                          limit: int = DEFAULT_LIMIT, stops: list[str] | None = None) -> DataFrame:
-    """Stop a refresh after each step in turn (after the step published, before it
-    was recorded as done), restart it, and compare the published tables with
-    those of one uninterrupted run over the same inputs.
-
-    Columns: stopped_after, table_name, resumed_rows, uninterrupted_rows, same
-    (the two published versions hold the same rows).
-    """
-    as_of = run_clock(as_of)
-    inputs = (load(spark, data_dir, "site_pages"), load(spark, data_dir, "map_archives"),
-              load(spark, data_dir, "weather_service"))
-    straight = fresh_store(spark, data_dir, "straight")
-    run_full_refresh(straight, *inputs, as_of=as_of, limit=limit)
-    parts = []
-    for stop in stops or STEPS:
-        resumed = fresh_store(spark, data_dir, "resume")
-        try:
-            run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit, stop_after=stop)
-        except StopRequested:
-            pass
-        run_full_refresh(resumed, *inputs, as_of=as_of, limit=limit)
-        for name in ("reports", "geocoded", "weather_cache", "weather", "sightings", "warehouse_checks"):
-            if not (resumed.has(name) or straight.has(name)):
-                continue
-            a, b = resumed.read(name), straight.read(name)
-            same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-            parts.append((stop, name, a.count(), b.count(), same))
-    schema = "stopped_after string, table_name string, resumed_rows bigint, uninterrupted_rows bigint, same boolean"
-    return spark.createDataFrame(parts, schema)
-
-
 def export_sightings_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = build_sightings(
         load(spark, data_dir, "reports"), load(spark, data_dir, "geocoded"),

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.functions.text import format_second
+from sightline.functions.json import STRICT, is_json_object
+from sightline.functions.text import format_second, month_number, strip_unicode
 from sightline.operators.merge import latest_per_key, merge_versions
 from sightline.operators.once import select_once
 from sightline.plans.context import fresh_store, load
@@ -22,7 +23,7 @@ from sightline.plans.site import TRIAL_CRAWL, FULL_CRAWL, crawl_site, parse_repo
 from sightline.schemas import (
     A_AND_G_COLUMN, A_AND_G_KEY, REPORT_COLUMNS, REPORT_TEXT_COLUMNS, REPORT_VALUE_COLUMNS, REPORTS,
 )
-from sightline.session import run_clock
+from sightline.session import run_stamp
 from sightline.sources import files
 from sightline.sources.store import TableStore
 
@@ -36,8 +37,8 @@ ISO_SECOND = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 def _typed_lines(batches: DataFrame) -> DataFrame:
     """Parse each line once: every key as text, then typed, with a rejection reason."""
     parsed = select_once(batches, ["line_id", "batch_id"], [
-        F.from_json("line", LINE_SCHEMA, {"mode": "PERMISSIVE"}).alias("_j"),
-        F.json_object_keys("line").isNotNull().alias("_object"),
+        F.from_json("line", LINE_SCHEMA, STRICT).alias("_j"),
+        is_json_object(F.col("line")).alias("_object"),
     ])
     number_text = F.col("_j")[KEY_OF_COLUMN["report_number"]]
     time_text = F.col("_j")[KEY_OF_COLUMN["pulled_datetime"]]
@@ -144,6 +145,50 @@ def stale_batch_lines(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
         "line_id", "batch_id", "report_number", "pulled_datetime", "stored_pulled")
 
 
+def report_day_ranges(reports: DataFrame) -> DataFrame:
+    """The first and last calendar day that the free-text year, month and date of each
+    report allow; NULL without a usable year or if no such day exists."""
+    clean = lambda c: F.lower(strip_unicode(F.col(c)))
+    year = F.regexp_extract(clean("year"), r"^([1-9][0-9]{3})$", 1)
+    decade = F.regexp_extract(clean("year"), r"(?sU)^(?:.*\s)?([1-9][0-9]{2}0)s$", 1)
+    first = F.when(year != "", year).when(decade != "", decade).cast("int")
+    day = F.nullif(F.regexp_extract(clean("date"), r"^(0?[1-9]|[12][0-9]|3[01])$", 1), F.lit("")).cast("int")
+    parts = reports.select(
+        "report_number", "pulled_datetime", day.alias("_day"), month_number(F.col("month")).alias("_month"),
+        F.sequence(first, first + F.when(year != "", 0).otherwise(9)).alias("_years"))
+
+    def days(any_month: int, any_day: bool):
+        """The day in each year, leaving out years whose month is too short for it."""
+        month = F.coalesce("_month", F.lit(any_month))
+        end = lambda y: F.dayofmonth(F.last_day(F.make_date(y, month, F.lit(1))))
+        fits = F.filter("_years", lambda y: F.coalesce(F.col("_day") <= end(y), F.lit(True)))
+        return F.transform(fits, lambda y: F.make_date(y, month, F.coalesce("_day", end(y) if any_day else F.lit(1))))
+
+    return parts.select(
+        "report_number", "pulled_datetime",
+        F.array_min(days(1, False)).alias("first_day"), F.array_max(days(12, True)).alias("last_day"))
+
+
+def report_version_history(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Every version of every report with the time span in which it was the latest.
+
+    A version is the same content at consecutive times of its number; ``valid_to`` is
+    the number's next time after it, NULL for the current one.
+    """
+    content = [c for c in REPORT_COLUMNS if c not in ("report_number", "pulled_datetime")]
+    known = stored.select(*REPORT_COLUMNS).unionByName(batch_rows.select(*REPORT_COLUMNS)).where(
+        "report_number is not null and pulled_datetime is not null").distinct()
+    by_time = Window.partitionBy("report_number").orderBy("pulled_datetime")
+    times = known.select("report_number", "pulled_datetime").distinct().select(
+        "*", F.row_number().over(by_time).alias("_nth"), F.lead("pulled_datetime").over(by_time).alias("_next"))
+    # Within equal content, place minus rank stays the same as long as the times are consecutive.
+    alike = Window.partitionBy("report_number", *content).orderBy("_nth")
+    runs = known.join(times, ["report_number", "pulled_datetime"]).withColumn("_run", F.col("_nth") - F.row_number().over(alike))
+    return runs.groupBy("report_number", "_run", *content).agg(
+        F.min("pulled_datetime").alias("valid_from"), F.max(F.struct("_nth", "_next")).alias("_last"),
+    ).select("report_number", "valid_from", F.col("_last._next").alias("valid_to"), *content)
+
+
 def repair_reports(stored: DataFrame) -> DataFrame:
     """Collapse repeated report numbers to the latest version of each."""
     return latest_per_key(stored.select(*REPORT_COLUMNS), ["report_number"], "pulled_datetime")
@@ -157,17 +202,20 @@ def migrate_legacy(legacy: DataFrame, as_of: _dt.datetime | None = None) -> Data
     record.  Every row gets ``as_of`` as its version; nothing is deduplicated.
     """
     entries = F.map_entries(F.from_json("record", "map<string,string>", {"mode": "FAILFAST"}))
+    parsed = select_once(legacy, [], [entries.alias("_entries")])
 
     def value_of(column: str):
-        hits = F.filter(entries, lambda e: F.lower(F.regexp_replace(e["key"], "&", "and")) == F.lit(column))
+        hits = F.filter("_entries", lambda e: F.lower(F.regexp_replace(e["key"], "&", "and")) == F.lit(column))
         return F.get(hits, 0)["value"]
 
-    values = [value_of(c).alias(c) for c in REPORT_VALUE_COLUMNS]
-    rows = legacy.select(*values).withColumn("report_number", F.col("report_number").cast("long"))
+    rows = select_once(parsed, [], [value_of(c).alias(c) for c in REPORT_VALUE_COLUMNS])
+    # JSON writes a whole number as 7 or as 7.0.
+    number = F.regexp_replace("report_number", r"\.0+$", "").cast("long")
+    rows = rows.withColumn("report_number", number)
     keep = F.lit(False)
     for c in REPORT_VALUE_COLUMNS:
         keep = keep | F.col(c).isNotNull()
-    stamp = F.lit(run_clock(as_of)).cast("timestamp_ntz").alias("pulled_datetime")
+    stamp = run_stamp(as_of).alias("pulled_datetime")
     return rows.where(keep).select(*REPORT_VALUE_COLUMNS, stamp).select(*REPORT_COLUMNS)
 
 
@@ -229,6 +277,15 @@ def replace_table_in_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("reports", REPORTS)
 
 
+def report_day_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_day_ranges(load(spark, data_dir, "reports"))
+
+
+def report_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = scan_report_lines(load(spark, data_dir, "report_batches"))
+    return report_version_history(load(spark, data_dir, "reports"), rows)
+
+
 def report_merge_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = scan_report_lines(load(spark, data_dir, "report_batches"))
     return report_merge_changes(load(spark, data_dir, "reports"), rows)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.text import format_day
-from sightline.operators.lookup import full_outer_reconcile, left_enrich
+from sightline.functions.text import format_day, month_number
+from sightline.operators.lookup import left_enrich, reconcile_parts
 from sightline.plans.context import load
 from sightline.plans.weather import build_weather
 from sightline.schemas import SIGHTINGS_COLUMNS, SIGHTINGS_WEATHER_COLUMNS, WEATHER_KEY
@@ -19,7 +19,8 @@ from sightline.schemas import SIGHTINGS_COLUMNS, SIGHTINGS_WEATHER_COLUMNS, WEAT
 MATCHED = "_weather_matched"
 
 
-def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame, keep_match_flag: bool = False) -> DataFrame:
+def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame, keep_match_flag: bool = False,
+                    keep_month: bool = False) -> DataFrame:
     """Reports and locations joined on the report number (full outer), then the
     day weather of each location's exact (hexid, timestamp) (left join).
 
@@ -29,15 +30,17 @@ def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame,
     """
     r = reports.select(
         "observed", "location_details", "county", "state", "season",
-        F.col("date").alias("_report_date"), "report_number", "report_class",
+        F.col("date").alias("_report_date"), F.col("month").alias("_report_month"), "report_number", "report_class",
     )
     g = geocoded.select(
         F.col("number").alias("_location_number"), "title",
         F.col("classification").alias("_location_class"), "timestamp", "latitude", "longitude", "hexid",
+        F.lit(True).alias("_located"),
     )
     w = weather.select(*WEATHER_KEY, *SIGHTINGS_WEATHER_COLUMNS)
-    joined = left_enrich(full_outer_reconcile(r, g, "report_number", "_location_number"), w, WEATHER_KEY,
-                         matched_as=MATCHED)
+    # Only rows with a location can have weather; the others skip its join.
+    located, unlocated = reconcile_parts(r, g, "report_number", "_location_number")
+    joined = left_enrich(located, w, WEATHER_KEY, matched_as=MATCHED).unionByName(unlocated, allowMissingColumns=True)
     out = [
         "observed", "location_details", "county", "state", "season", "title", "latitude", "longitude",
         F.coalesce(format_day(F.col("timestamp")), F.col("_report_date")).alias("date"),
@@ -47,6 +50,10 @@ def build_sightings(reports: DataFrame, geocoded: DataFrame, weather: DataFrame,
     ]
     if keep_match_flag:
         out.append(F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED))
+    if keep_month:
+        located = F.coalesce("_located", F.lit(False))
+        month = F.when(located, F.month("timestamp")).otherwise(month_number(F.col("_report_month")))
+        out += [month.alias("month"), located.alias("located")]
     return joined.select(*out)
 
 
@@ -60,6 +67,16 @@ def locations_with_weather(geocoded: DataFrame, weather: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------- summaries
+def sightings_by_month(reports: DataFrame, geocoded: DataFrame, weather: DataFrame) -> DataFrame:
+    """Sightings per state and calendar month, all years together.
+
+    The month is that of the location's day, or the one a report without a location
+    names; NULL if it names none.
+    """
+    return build_sightings(reports, geocoded, weather, keep_month=True).groupBy("state", "month").agg(
+        F.count("*").alias("sightings"), F.count_if("located").alias("located"))
+
+
 def sightings_by_state_season(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("state", "season", "classification").agg(
         F.count(F.lit(1)).alias("sightings"), F.count("latitude").alias("located")
@@ -163,6 +180,11 @@ def locations_with_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations_with_weather(load(spark, data_dir, "geocoded"), build_weather(load(spark, data_dir, "weather_cache")))
 
 
+def sightings_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    weather = build_weather(load(spark, data_dir, "weather_cache"))
+    return sightings_by_month(load(spark, data_dir, "reports"), load(spark, data_dir, "geocoded"), weather)
+
+
 def sightings_by_state_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings_by_state_season(_sightings(spark, data_dir))
 

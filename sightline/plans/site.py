@@ -23,7 +23,7 @@ from sightline.operators.links import Hop, crawl_levels, extract_links
 from sightline.operators.merge import rank_versions
 from sightline.plans.context import load
 from sightline.schemas import A_AND_G_COLUMN, A_AND_G_KEY, REPORT_COLUMNS, REPORT_TEXT_COLUMNS, REPORT_VALUE_COLUMNS
-from sightline.session import run_clock
+from sightline.session import run_stamp
 from sightline.sources.html import parse_pages
 
 # The report site's index page; later index pages add ``?page=N``.
@@ -122,7 +122,7 @@ def parse_report_pages(parsed: DataFrame, as_of: _dt.datetime | None = None, url
         pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
     records = report_records(pages)
     kept = best_fetch_per_url(records).where(has_any_value(REPORT_VALUE_COLUMNS))
-    stamp = F.lit(run_clock(as_of)).cast("timestamp_ntz").alias("pulled_datetime")
+    stamp = run_stamp(as_of).alias("pulled_datetime")
     return kept.select(*REPORT_VALUE_COLUMNS, stamp).select(*REPORT_COLUMNS)
 
 

@@ -6,7 +6,8 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "sightline.work.dir"
 
@@ -51,6 +52,11 @@ def run_clock(as_of: _dt.datetime | None = None) -> _dt.datetime:
     return as_of.replace(microsecond=0)
 
 
+def run_stamp(as_of: _dt.datetime | None = None) -> Column:
+    """The run's time as a ``timestamp_ntz`` literal, the same in every session time zone."""
+    return F.lit(run_clock(as_of).isoformat()).cast("timestamp_ntz")
+
+
 def run_date(as_of: _dt.date | _dt.datetime | None = None) -> _dt.date:
     """The run's calendar date (UTC)."""
     if as_of is None:
