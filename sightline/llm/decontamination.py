@@ -53,10 +53,9 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     terms = words.groupBy("window_id", F.xxhash64("word").alias("term")).agg(F.min("place").alias("place"))
     counts = save(
         docs.select(F.explode(words_of("text")).alias("word"))
-        .select(F.xxhash64("word").alias("term"))
-        .join(terms.select("term").distinct(), "term")
-        .groupBy("term")
-        .count(),
+        .groupBy(F.xxhash64("word").alias("term"))
+        .count()
+        .join(terms.select("term").distinct(), "term"),
         "term-counts",
     )
     ranked = terms.join(counts, "term", "left").groupBy("window_id").agg(
