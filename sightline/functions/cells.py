@@ -5,10 +5,11 @@ Points are projected with the cylindrical equal-area projection
 keeps areas, and the plane is tiled with flat-topped regular hexagons addressed
 by axial coordinates (q, r) and found by cube rounding.  At resolution 10 a
 cell covers 15,047.5 square metres, the published average cell area at that
-resolution of the usual hexagon hierarchy; each coarser level is 7 times
-larger.  Columns are narrowed by less than a millionth so that a whole number of
-them goes round the Earth; a point at longitude 180 and one at -180 share a cell.  Because the projection stretches north-south by 1/cos(latitude), the
-farthest point of a cell at latitude 60 lies about 135 m from its centre.
+resolution of the usual hexagon hierarchy; each coarser level is 7 times larger.
+Columns are narrowed by less than a millionth so that a whole number of them goes
+round the Earth; a point at longitude 180 and one at -180 share a cell.  Because the
+projection stretches north-south by 1/cos(latitude), the farthest point of a cell at
+latitude 60 lies about 135 m from its centre.
 
 Ids look like ``hex10:<q>:<r>``.  They are not ids of any other grid: the
 prefix says so, and ``cell_center`` rejects ids it did not make.
