@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.common import read_table, row_key
+from sightline.llm.common import read_table, row_key, save, saved_for_a_while
 from sightline.operators.once import select_once
 
 MEAN_LINES = 3
@@ -61,15 +61,11 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
     keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
     joined = lambda chunk: F.array_join(chunk, "\n")
     chunks = cut_into_chunks(keyed, ["key"], mean_lines).select("key", F.posexplode("chunks").alias("no", "chunk"))
-    places = chunks.filter(_is_passage(F.col("chunk"))).select(
-        F.xxhash64(joined("chunk")).alias("hash"), F.struct("key", "no").alias("place")
-    )
-    repeated = (
-        places.groupBy("hash")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .filter(F.col("first") != F.col("last"))
-        .select("hash", "first")
-    )
+    hashed = chunks.filter(_is_passage(F.col("chunk"))).select(F.xxhash64(joined("chunk")).alias("hash"), "key", "no")
+    with saved_for_a_while(hashed, "chunk-hashes") as hashed:
+        often = hashed.groupBy("hash").count().filter("count > 1").select("hash")
+        places = save(hashed.join(often, "hash").select("hash", F.struct("key", "no").alias("place")), "repeated-chunks")
+    repeated = places.groupBy("hash").agg(F.min("place").alias("first"))
 
     # The bytes of each first occurrence, fetched from its document.
     firsts = repeated.groupBy(F.col("first.key").alias("key")).agg(
@@ -91,8 +87,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
         .agg(F.collect_list(F.struct("no", "bytes")).alias("copies"))
     )
 
-    whole = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"), "text")
-    marked = whole.join(copies, "key", "left")
+    whole = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    marked = whole.join(copies, "key", "left").withColumn("text", F.col("row.text"))
     untouched = marked.filter("copies is null").select(
         "row", "text", F.lit(0).cast("long").alias("n_removed")
     )
