@@ -3,12 +3,14 @@
 1. One pass hashes each text's shingles and takes many universal hash minima.
    Texts with equal sets form one node, so exact copies cost nothing further.
 2. Minima are banded: nodes that agree on all rows of a band share a bucket.
-3. Each bucket links its nodes to its smallest one.  Pairs pass a comparison of
-   signatures and are then confirmed on their full shingle sets.
+3. Each bucket links its nodes to the one that shares most buckets with others, as
+   the text that all copies come from does.  Pairs pass a comparison of signatures
+   and are then confirmed on their full shingle sets.
 4. Connected components by alternating large-star and small-star steps.
-5. Buckets that still hold several components compare the nodes of different
-   components with each other, until no such pair is left; then the components
-   are those of all links, though no group was ever expanded into all its pairs.
+5. In buckets that still hold several components, nodes of different components are
+   compared if they share what the bucket's center lacks.  Other pairs cannot reach
+   the threshold, so the components are those of all links, though no group was ever
+   expanded into all its pairs.
 
 ``BANDS`` bands of ``ROWS`` rows miss a pair at the threshold with a chance of
 about one in ten million, and closer pairs far less often.
@@ -37,6 +39,7 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 ROWS, BANDS = 5, 60
 SLICE_BYTES = 1 << 20
+SET_SCHEMA = "signature binary, shingles array<long>"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -194,19 +197,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but not a component."""
+def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of nodes of one bucket but different components that could still be linked.
+
+    Copies of one text resemble each other by what they share with the bucket's center.
+    A node that is not linked with the center has too little of that: to be linked with
+    another, it must also share a shingle that the center lacks.  So nodes meet on such
+    shingles, which few have, and a large group is not compared pair by pair.  Only where
+    the other node is so small that the center's shingles could be enough do the two
+    meet by their bucket.
+    """
     placed = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+        "bucket", "a", "node", F.coalesce("component", "node").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = save(placed.join(mixed.filter("low < high").select("bucket"), "bucket"), "mixed-buckets")
-    groups = placed.select("bucket", "component").distinct()
-    other = groups.withColumnRenamed("component", "other")
-    between = groups.join(other, "bucket").filter("component < other")
-    first = placed.withColumnRenamed("node", "a")
-    second = placed.select("bucket", F.col("component").alias("other"), F.col("node").alias("b"))
-    return between.join(first, ["bucket", "component"]).join(second, ["bucket", "other"]).select("a", "b").distinct()
+    mixed = save(placed.join(mixed.filter("low < high").select("bucket"), "bucket"), "mixed-buckets")
+
+    center = sets.select(F.col("node").alias("a"), F.col("shingles").alias("center"))
+    compared = mixed.select("a", "node", "component").distinct().join(center, "a").join(sets, "node")
+    rest = F.array_except("shingles", "center")
+    rests = save(
+        compared.select("a", "node", "component", F.size("shingles").alias("n"), rest.alias("rest")), "beyond-centers"
+    )
+    # Components, not nodes, meet first: within a component nothing is left to find.
+    own = rests.select("a", "node", "component", F.explode("rest").alias("shingle"))
+    groups = own.select("a", "shingle", "component").distinct()
+    meeting = groups.join(groups.withColumnRenamed("component", "other"), ["a", "shingle"]).filter("component < other")
+    others = own.select("a", "shingle", F.col("component").alias("other"), F.col("node").alias("b"))
+    by_shingle = (
+        meeting.join(own, ["a", "shingle", "component"])
+        .join(others, ["a", "shingle", "other"])
+        .select(F.col("node").alias("a"), "b")
+    )
+
+    # What two nodes share with the center bounds what they share through it.
+    least_common = lambda n, m: THRESHOLD_PERCENT / (100 + THRESHOLD_PERCENT) * (n + m)
+    sized = mixed.join(rests.select("a", "node", "n", (F.col("n") - F.size("rest")).alias("common")), ["a", "node"])
+    around = sized.groupBy("bucket").agg(
+        F.min("n").alias("smallest"), F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main")
+    )
+    able = sized.join(around, "bucket").filter(F.col("common") >= least_common(F.col("n"), F.col("smallest")))
+    x, y = able.filter("component != main").alias("x"), able.alias("y")
+    enough = F.least("x.common", "y.common") >= least_common(F.col("x.n"), F.col("y.n"))
+    by_bucket = x.join(
+        y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & enough
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    pairs = by_shingle.unionByName(by_bucket)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,21 +261,27 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         "nodes",
     )
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    members = save(banded.join(shared.select("bucket", "low"), "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = save(banded.join(shared, "bucket"), "buckets")
 
     busy = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "key")
     texts = keyed.select("key", "text").join(busy, "key").select("node", "text")
     sets = save(
-        _in_arrow(texts, "signature binary, shingles array<long>", _full_sets).dropDuplicates(["node"]), "shingles"
+        _in_arrow(texts, SET_SCHEMA, _full_sets).dropDuplicates(["node"]), "shingles"
     )
 
-    stars = members.filter("node != low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    centers = members.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", "node")).getField("node").alias("a")
+    )
+    members = save(members.join(centers, "bucket").select("bucket", "a", "node"), "stars")
+    stars = members.filter("node != a").select("a", F.col("node").alias("b")).distinct()
     links = save(confirm_links(stars, sets), "links")
     components = connected_components(links)
-    rest = save(confirm_links(_pairs_between(members, components), sets), "links")
+    rest = save(confirm_links(_pairs_beyond_centers(members, components, sets), sets), "links")
     if not rest.isEmpty():
-        components = connected_components(links.unionByName(rest))
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(rest))
 
     grouped = sketches.join(components, "node", "left").select(
         "doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component")
