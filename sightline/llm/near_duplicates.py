@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.common import read_table, row_key, save, text_slices
@@ -219,11 +219,28 @@ def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataF
     rests = save(
         compared.select("a", "node", "component", F.size("shingles").alias("n"), rest.alias("rest")), "beyond-centers"
     )
+    least_common = lambda n, m: THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT)
+    # A node that lacks d shingles for a link must share d of its rest with the other, so
+    # it shares one even if its d - 1 most common ones are left out.
+    main = F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main")
+    smallest = rests.groupBy("a").agg(F.min("n").alias("smallest"), main)
+    lacking = F.ceil(least_common(F.col("n"), F.col("smallest"))) - (F.col("n") - F.size("rest"))
+    every = rests.join(smallest, "a").select(
+        "a", "main", "node", "component", F.explode("rest").alias("shingle"),
+        (F.size("rest") - F.greatest(lacking, F.lit(1)) + 1).alias("enough"),
+    )
+    spread = every.groupBy("a", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    every = save(every.join(spread, ["a", "shingle"], "left"), "shingles-beyond-centers")
+    rarest = Window.partitionBy("a", "node").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    shared = every.withColumn("nth", F.row_number().over(rarest)).filter("n is not null")
+    own = shared.filter("nth <= enough and component != main").select("a", "main", "node", "component", "shingle")
+
     # Components, not nodes, meet first: within a component nothing is left to find.
-    own = rests.select("a", "node", "component", F.explode("rest").alias("shingle"))
-    groups = own.select("a", "shingle", "component").distinct()
-    meeting = groups.join(groups.withColumnRenamed("component", "other"), ["a", "shingle"]).filter("component < other")
-    others = own.select("a", "shingle", F.col("component").alias("other"), F.col("node").alias("b"))
+    # One of the two is not the center's.
+    meeting = own.select("a", "main", "shingle", "component").distinct().join(
+        shared.select("a", "shingle", F.col("component").alias("other")).distinct(), ["a", "shingle"]
+    ).filter("other = main or component < other").drop("main")
+    others = shared.select("a", "shingle", F.col("component").alias("other"), F.col("node").alias("b"))
     by_shingle = (
         meeting.join(own, ["a", "shingle", "component"])
         .join(others, ["a", "shingle", "other"])
@@ -231,11 +248,8 @@ def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataF
     )
 
     # What two nodes share with the center bounds what they share through it.
-    least_common = lambda n, m: THRESHOLD_PERCENT / (100 + THRESHOLD_PERCENT) * (n + m)
     sized = mixed.join(rests.select("a", "node", "n", (F.col("n") - F.size("rest")).alias("common")), ["a", "node"])
-    around = sized.groupBy("bucket").agg(
-        F.min("n").alias("smallest"), F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main")
-    )
+    around = sized.groupBy("bucket").agg(F.min("n").alias("smallest"), main)
     able = sized.join(around, "bucket").filter(F.col("common") >= least_common(F.col("n"), F.col("smallest")))
     x, y = able.filter("component != main").alias("x"), able.alias("y")
     enough = F.least("x.common", "y.common") >= least_common(F.col("x.n"), F.col("y.n"))
