@@ -67,12 +67,13 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
         places = save(hashed.join(often, "hash").select("hash", F.struct("key", "no").alias("place")), "repeated-chunks")
     repeated = places.groupBy("hash").agg(F.min("place").alias("first"))
 
-    # The bytes of each first occurrence, fetched from its document.
+    # The bytes of each first occurrence, fetched from its document.  Both joins with whole
+    # texts are merge joins, so that memory and disk follow the input alike at every size.
     firsts = repeated.groupBy(F.col("first.key").alias("key")).agg(
         F.collect_list(F.struct("hash", F.col("first.no").alias("no"))).alias("wanted")
     )
     first_texts = (
-        cut_into_chunks(keyed.join(firsts, "key"), ["wanted"], mean_lines)
+        cut_into_chunks(keyed.join(firsts.hint("merge"), "key"), ["wanted"], mean_lines)
         .select("chunks", F.inline("wanted"))
         .select("hash", joined(F.get("chunks", "no")).alias("bytes"))
         .groupBy("hash")
@@ -88,7 +89,7 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
     )
 
     whole = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    marked = whole.join(copies, "key", "left").withColumn("text", F.col("row.text"))
+    marked = whole.join(copies.hint("merge"), "key", "left").withColumn("text", F.col("row.text"))
     untouched = marked.filter("copies is null").select(
         "row", "text", F.lit(0).cast("long").alias("n_removed")
     )
