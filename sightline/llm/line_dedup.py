@@ -1,16 +1,23 @@
-"""Remove runs of lines that other documents already hold.
-
-Each text is cut into chunks of whole lines.  A chunk ends where a rolling hash
-over the last three line hashes meets a condition, so boundaries follow the
-content: lines added to one document shift no boundary further on, and a shared
-passage is cut alike wherever it stands.  Chunks with equal hashes are compared
-byte by byte with the first of them, and equal ones are removed.
-
-The first occurrence, by document id and place, stays.  Chunks with fewer than
-two non-blank lines are never removed.  NULL and empty texts stay as they are;
-a text of which every chunk is removed becomes empty.  Rows that repeat both id
-and text are treated as one document and keep the same text.  Only hashes are
-grouped, never texts, and the joins are of kinds whose hot keys Spark splits.
+"""Remove passages of whole lines that other documents already hold.
+
+Two kinds of passages are compared:
+
+- Every run of lines with more than ``PASSAGE_WORDS`` words, wherever it begins.  It
+  is enough to look at the shortest such runs from each line on and up to each line:
+  a longer repeated run is a union of repeated short ones, so matches reach exactly
+  as far as the texts agree.
+- Shorter ones as chunks.  A chunk ends where a rolling hash over the last three line
+  hashes meets a condition, so boundaries follow the content and lines added to one
+  document shift no boundary further on.  Chunks need two non-blank lines.
+
+Passages are equal where the SHA-256 digests of their bytes are, so no text has to be
+sent to another for comparison.  The first occurrence, by document id and place, stays,
+and a run never counts as a copy of one that it overlaps.
+
+NULL and empty texts stay as they are; a text that is removed in full becomes empty.
+Rows that repeat both id and text are treated as one document and keep the same text.
+Only digests are grouped, never texts, and the joins are of kinds whose hot keys Spark
+splits.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ from sightline.llm.common import read_table, row_key, save, saved_for_a_while
 from sightline.operators.once import select_once
 
 MEAN_LINES = 3
+PASSAGE_WORDS = 50
 
 
 def _rolled(hashes: Column, i: Column) -> Column:
@@ -33,77 +41,117 @@ def _rolled(hashes: Column, i: Column) -> Column:
     return value
 
 
-def cut_into_chunks(rows: DataFrame, keep: list[str], mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``keep`` columns and ``chunks``: the lines of the column ``text``, as an array of arrays."""
-    lines = select_once(rows, keep, [F.split("text", "\n", -1).alias("lines")])
+def _cut(rows: DataFrame, keep: list[str], mean_lines: int) -> DataFrame:
+    """``keep`` columns, the ``lines`` of the column ``text``, and ``ends``: the number of each chunk's last line."""
+    lines = select_once(rows.filter("text is not null"), keep, [F.split("text", "\n", -1).alias("lines")])
     hashed = select_once(lines, [*keep, "lines"], [F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes")])
     last = F.size("lines") - 1
     ends = F.filter(
         F.sequence(F.lit(0), last),
         lambda i: (i == last) | (F.pmod(_rolled(F.col("hashes"), i), F.lit(mean_lines)) == 0),
     )
-    cut = select_once(hashed.filter("lines is not null"), [*keep, "lines"], [ends.alias("ends")])
-    start = lambda k: F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
-    chunks = F.transform("ends", lambda end, k: F.slice("lines", start(k) + 1, end - start(k) + 1))
-    return select_once(cut, keep, [chunks.alias("chunks")])
+    return select_once(hashed, [*keep, "lines"], [ends.alias("ends")])
+
+
+def _chunk_start(k: Column) -> Column:
+    return F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
+
+
+def _run(start: Column, end: Column) -> Column:
+    return F.slice("lines", start + 1, end - start + 1)
+
+
+def cut_into_chunks(rows: DataFrame, keep: list[str], mean_lines: int = MEAN_LINES) -> DataFrame:
+    """``keep`` columns and ``chunks``: the lines of the column ``text``, as an array of arrays."""
+    chunks = F.transform("ends", lambda end, k: _run(_chunk_start(k), end))
+    return select_once(_cut(rows, keep, mean_lines), keep, [chunks.alias("chunks")])
 
 
 def _is_passage(chunk: Column) -> Column:
     return F.size(F.filter(chunk, lambda line: F.trim(line) != "")) >= 2
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` without repeated multi-line chunks.
+def _reach(lines: Column) -> Column:
+    """The line at which ``lines`` (``line``, ``words``), taken in order, exceed ``PASSAGE_WORDS``, or NULL."""
+    return F.aggregate(
+        lines,
+        F.struct(F.lit(0).alias("line"), F.lit(0).alias("words")),
+        lambda found, x: F.when(found["words"] > PASSAGE_WORDS, found).otherwise(
+            F.struct(x["line"].alias("line"), (found["words"] + x["words"]).alias("words"))
+        ),
+        lambda found: F.when(found["words"] > PASSAGE_WORDS, found["line"]),
+    )
 
-    ``docs`` needs ``doc_id`` and ``text``.  The result has the struct ``row``
-    (the given row), ``text`` (what is left) and ``n_removed`` (chunks taken out).
-    """
-    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
-    joined = lambda chunk: F.array_join(chunk, "\n")
-    chunks = cut_into_chunks(keyed, ["key"], mean_lines).select("key", F.posexplode("chunks").alias("no", "chunk"))
-    hashed = chunks.filter(_is_passage(F.col("chunk"))).select(F.xxhash64(joined("chunk")).alias("hash"), "key", "no")
-    with saved_for_a_while(hashed, "chunk-hashes") as hashed:
-        often = hashed.groupBy("hash").count().filter("count > 1").select("hash")
-        places = save(hashed.join(often, "hash").select("hash", F.struct("key", "no").alias("place")), "repeated-chunks")
-    repeated = places.groupBy("hash").agg(F.min("place").alias("first"))
 
-    # The bytes of each first occurrence, fetched from its document.  Both joins with whole
-    # texts are merge joins, so that memory and disk follow the input alike at every size.
-    firsts = repeated.groupBy(F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct("hash", F.col("first.no").alias("no"))).alias("wanted")
+def _passages(keyed: DataFrame, mean_lines: int) -> DataFrame:
+    """All passages to compare: ``digest``, ``key``, and the numbers of the first and last line, ``start`` and ``end``."""
+    cut = _cut(keyed, ["key"], mean_lines)
+    counted = F.transform(
+        "lines", lambda x, i: F.struct(i.alias("line"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))
+    )
+    full = select_once(
+        cut, ["key", "lines", "ends"], [F.filter(counted, lambda x: x["words"] > 0).alias("full")]
     )
-    first_texts = (
-        cut_into_chunks(keyed.join(firsts.hint("merge"), "key"), ["wanted"], mean_lines)
-        .select("chunks", F.inline("wanted"))
-        .select("hash", joined(F.get("chunks", "no")).alias("bytes"))
-        .groupBy("hash")
-        .agg(F.min("bytes").alias("bytes"))
+    # Start and end share one number, as numbers are told apart in linear time.  No run needs
+    # more non-blank lines than words.
+    place = lambda start, end: F.shiftleft(start.cast("long"), 32) + end
+    most = PASSAGE_WORDS + 1
+    chunks = F.transform(
+        "ends", lambda end, k: F.when(_is_passage(_run(_chunk_start(k), end)), place(_chunk_start(k), end))
     )
-    copies = (
-        places.join(repeated, "hash")
-        .filter(F.col("place") != F.col("first"))
-        .join(first_texts, "hash")
-        .select("place.key", "place.no", "bytes")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("no", "bytes")).alias("copies"))
+    onward = F.transform("full", lambda x, i: place(x["line"], _reach(F.slice("full", i + 1, most))))
+    first = lambda i: F.greatest(i - PASSAGE_WORDS, F.lit(0))
+    back = F.transform(
+        "full", lambda x, i: place(_reach(F.reverse(F.slice("full", first(i) + 1, i - first(i) + 1))), x["line"])
     )
+    places = F.array_distinct(F.array_compact(F.concat(chunks, onward, back)))
+    exploded = select_once(full, ["key", "lines"], [places.alias("places")])
+    start, end = (lambda p: F.shiftright(p, 32).cast("int")), (lambda p: p.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+    digest = lambda p: F.unhex(F.sha2(F.array_join(_run(start(p), end(p)), "\n"), 256))
+    found = F.transform(
+        "places", lambda p: F.struct(digest(p).alias("digest"), start(p).alias("start"), end(p).alias("end"))
+    )
+    return exploded.select("key", F.inline(found)).select("digest", "key", "start", "end")
+
 
+def _copies(keyed: DataFrame, mean_lines: int) -> DataFrame:
+    """Passages that stand further up in the corpus too: ``key``, ``start``, ``end``."""
+    with saved_for_a_while(_passages(keyed, mean_lines), "passages") as passages:
+        hashed = passages.withColumn("hash", F.xxhash64("digest"))
+        often = hashed.groupBy("hash").count().filter("count > 1").select("hash")
+        places = save(
+            hashed.join(often, "hash").select("digest", F.struct("key", "start", "end").alias("place")),
+            "repeated-passages",
+        )
+    firsts = places.groupBy("digest").agg(F.min("place").alias("first"))
+    apart = (F.col("place.key") != F.col("first.key")) | (F.col("place.start") > F.col("first.end"))
+    return places.join(firsts, "digest").filter(apart).select("place.*")
+
+
+def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
+    """``docs`` without repeated passages.
+
+    ``docs`` needs ``doc_id`` and ``text``.  The result has the struct ``row``
+    (the given row), ``text`` (what is left) and ``n_removed`` (chunks that lost lines).
+    """
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    copies = _copies(keyed, mean_lines).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("copies"))
+
+    # A merge join, so that memory and disk follow the input alike at every size.
     whole = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     marked = whole.join(copies.hint("merge"), "key", "left").withColumn("text", F.col("row.text"))
     untouched = marked.filter("copies is null").select(
         "row", "text", F.lit(0).cast("long").alias("n_removed")
     )
-    cut = cut_into_chunks(marked.filter("copies is not null"), ["row", "copies"], mean_lines)
-    compared = F.filter(
-        "chunks",
-        lambda chunk, k: ~F.coalesce(
-            joined(chunk) == F.get(F.col("copies.bytes"), F.array_position(F.col("copies.no"), k).cast("int") - 1),
-            F.lit(False),
-        ),
-    )
-    left = select_once(cut, ["row", "chunks"], [compared.alias("left")])
-    changed = left.select(
-        "row", joined(F.flatten("left")).alias("text"), (F.size("chunks") - F.size("left")).cast("long").alias("n_removed")
+    cut = _cut(marked.filter("copies is not null"), ["row", "copies"], mean_lines)
+    gone = F.array_distinct(F.flatten(F.transform("copies", lambda copy: F.sequence(copy["start"], copy["end"]))))
+    chunk_of = F.flatten(F.transform("ends", lambda end, k: F.array_repeat(k, end - _chunk_start(k) + 1)))
+    numbered = select_once(cut, ["row", "lines"], [gone.alias("gone"), chunk_of.alias("chunk_of")])
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    changed = numbered.select(
+        "row",
+        F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n").alias("text"),
+        F.size(F.array_distinct(F.transform("gone", lambda i: F.get("chunk_of", i)))).cast("long").alias("n_removed"),
     )
     return untouched.unionByName(changed)
 

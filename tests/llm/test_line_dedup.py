@@ -1,5 +1,7 @@
 """Line deduplication against a plain Python version of the same rule."""
 
+from itertools import accumulate
+
 from sightline.llm.line_dedup import cut_into_chunks, drop_repeated_lines, remove_repeated_chunks
 
 SCHEMA = "doc_id long, text string, chunks string"
@@ -17,18 +19,41 @@ def documents():
 def expected(spark, rows):
     cut = cut_into_chunks(spark.createDataFrame(rows, SCHEMA), ["doc_id", "text"]).collect()
     cut.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0))
-    seen, texts = {}, {}
+    seen, texts, earlier = {}, {}, []
     for row in cut:
-        left = []
+        if (row.doc_id, row.text) in texts:
+            continue
+        lines, gone = row.text.split("\n"), set()
         for no, chunk in enumerate(row.chunks):
             place = (row.doc_id, row.text, no)
             passage = sum(line.strip(" ") != "" for line in chunk) >= 2
-            if not passage or seen.setdefault("\n".join(chunk), place) == place:
-                left.extend(chunk)
-        texts[row.doc_id, row.text] = "\n".join(left)
+            if passage and seen.setdefault("\n".join(chunk), place) != place:
+                start = sum(map(len, row.chunks[:no]))
+                gone.update(range(start, start + len(chunk)))
+        for other in [*earlier, lines]:
+            gone |= repeated_runs(lines, other)
+        earlier.append(lines)
+        texts[row.doc_id, row.text] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return texts
 
 
+def repeated_runs(lines, other):
+    """Numbers of the lines in runs of over 50 words that ``other`` has too, or ``lines`` itself further up."""
+    total = [0, *accumulate(len(line.split()) for line in lines)]
+    change, below = [0] * (len(lines) + 1), {}
+    for i in reversed(range(len(lines))):
+        common = {j: below.get(j + 1, 0) + 1 for j in range(i if other is lines else len(other)) if lines[i] == other[j]}
+        for j, n in common.items() if lines[i].strip() else ():
+            end = i + (min(n, i - j) if other is lines else n)
+            if total[end] - total[i] > 50:
+                while not lines[end - 1].strip():
+                    end -= 1
+                change[i] += 1
+                change[end] -= 1
+        below = common
+    return {i for i, n in enumerate(accumulate(change)) if n > 0}
+
+
 def test_matches_plain_python(spark):
     rows = documents()
     want = expected(spark, rows)
@@ -39,6 +64,23 @@ def test_matches_plain_python(spark):
     assert sum(r.n_removed for r in got) > 20
 
 
+def test_short_passages_go_whatever_stands_around_them(spark):
+    rows, passages = [], {}
+    for n in range(1, 7):
+        for nth in range(8):
+            lines = [" ".join(f"w{n}-{nth}-{i}-{k}" for k in range(51 // n + 1)) for i in range(n)]
+            passages[n, nth] = "\n".join(lines[:1] + [""] * (n > 2) + lines[1:])
+            for copy in range(3):
+                own = [f"before {n} {nth} {copy}", f"after {n} {nth} {copy}"]
+                rows.append((len(rows), "\n".join([own[0], passages[n, nth], own[1]]), "\n".join(own)))
+    few = " ".join(f"few{i}" for i in range(50))
+    rows += [(1000 + i, f"{i}\n{few}\n{-i - 1}", None) for i in range(3)]
+    for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect():
+        first = r.row.doc_id % 3 == 0 or r.row.doc_id >= 1000
+        assert r.text == (r.row.text if first else r.row.chunks), r.row.doc_id
+        assert (r.n_removed > 0) != first
+
+
 def test_chunks_hold_every_line_and_follow_content(spark):
     long = "\n".join(f"line {i}" for i in range(200))
     cut = cut_into_chunks(spark.createDataFrame([(1, long, ""), (2, f"new\n{long}", "")], SCHEMA), ["text"]).collect()
