@@ -8,7 +8,8 @@ piece finds its place in the patterns by its rank among the pieces of its length
 No documents, pieces or ranks pass through the driver.
 
 A NULL or empty text holds the end token alone.  Repeated rows are packed once
-each.  Strings that look like special tokens are encoded as ordinary text.
+each.  A special token of the vocabulary that is written out in a text is encoded as
+that token, as ``tokenizers`` does.
 """
 
 from __future__ import annotations
@@ -51,13 +52,13 @@ def load_encoder(vocabulary: str):
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(vocabulary, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {
         bytes(byte_of[c] for c in token): number
         for token, number in content["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize_into_pieces(docs: DataFrame, vocabulary: str, with_ids: bool) -> DataFrame:
@@ -76,7 +77,7 @@ def tokenize_into_pieces(docs: DataFrame, vocabulary: str, with_ids: bool) -> Da
         for batch in text_slices(batches, "text", SLICE_BYTES):
             rows: list[list] = [[] for _ in columns]
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text").to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), END_TOKEN], "<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), END_TOKEN], "<u4")
                 for start in range(0, len(ids), SEQUENCE_TOKENS):
                     piece = ids[start : start + SEQUENCE_TOKENS]
                     n = len(piece)

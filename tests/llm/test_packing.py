@@ -9,7 +9,7 @@ import pytest
 from sightline.llm.packing import default_vocabulary, load_encoder, pack_documents, pack_histogram, packed_sequences
 
 TEXTS = [
-    None, "", " ", "one", "it's  two\n\n\tlines ", "<|endoftext|> is plain text here", "ünïcödé 中文 👩‍👩‍👧 x̀", "a" * 5000,
+    None, "", " ", "one", "it's  two\n\n\tlines ", "one <|endoftext|> two", "<|endoftext|><|endoftext|>\n<|endoftext", "ünïcödé 中文 👩‍👩‍👧 x̀", "a" * 5000,
     "word " * 3000, "1234567890 " * 900, "\x00\x01 ctrl\r\n", "same", "same",
 ]
 
@@ -18,9 +18,7 @@ TEXTS = [
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(default_vocabulary())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(default_vocabulary())
 
 
 def test_ids_match_the_tokenizer_library(tokenizer, tiny):
@@ -29,7 +27,7 @@ def test_ids_match_the_tokenizer_library(tokenizer, tiny):
     encoder = load_encoder(default_vocabulary())
     documents = pq.read_table(os.path.join(tiny, "documents.parquet")).column("text").to_pylist()
     for text in [t for t in TEXTS + documents if t]:
-        assert encoder.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_lies_in_one_piece(spark, tokenizer):
