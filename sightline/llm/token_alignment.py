@@ -88,7 +88,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         whole = cut < low
         found.append(high[whole])
         low, cut, high = low[~whole], cut[~whole], high[~whole]
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
+        # Halves stay in order of place, so that searches near each other follow each other.
+        low, high = (np.stack(halves, axis=1).ravel() for halves in ((low, cut + 1), (cut, high)))
     return np.sort(np.concatenate(found))
 
 
