@@ -35,7 +35,7 @@ from sightline.worker import ship_with_tasks
 ship_with_tasks(__name__)
 
 PIECES = "piece_bpe_32k.model"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
