@@ -164,7 +164,10 @@ def _compare(blocks: DataFrame, extra: str) -> tuple[DataFrame, DataFrame]:
         samples = blocks.groupBy("sample").agg(
             F.count("*").alias("n"), F.min("block").alias("least"), F.max("block").alias("most")
         )
-        repeated = samples.filter("n > 1").select("sample", (F.col("least") != F.col("most")).alias("mixed"))
+        # Saved first, so that Spark can split the rows of a frequent sample in the join.
+        repeated = save(
+            samples.filter("n > 1").select("sample", (F.col("least") != F.col("most")).alias("mixed")), "samples"
+        )
         shared = save(blocks.join(repeated, "sample"), "shared-blocks")
     mixed = shared.filter("mixed")
     contents = mixed.groupBy("sample", "block").agg(
@@ -190,18 +193,19 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return whole_blocks.unionByName(whole_parts).unionByName(single.select("key", "low", F.col("low").alias("high")))
 
 
-def remove_repeated_substrings(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     """What is left of every text of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_bytes``, ``removed`` (start and end of each maximal run
-    of removed bytes), ``kept_sha256`` and, if asked, ``kept`` (the remaining bytes).
+    of removed bytes), ``kept_sha256``, the remaining ``text`` without characters of
+    which only some bytes are left and, if asked, ``kept`` (all remaining bytes).
     """
     ranges = repeated_windows(docs).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), "text").join(ranges, "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            out: dict[str, list] = {"n_bytes": [], "removed": [], "kept_sha256": [], "kept": []}
+            out: dict[str, list] = {"n_bytes": [], "removed": [], "kept_sha256": [], "text": [], "kept": []}
             for text, found in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
                 data = (text or "").encode()
                 removed: list[dict] = []
@@ -212,23 +216,24 @@ def remove_repeated_substrings(docs: DataFrame, with_text: bool = True) -> DataF
                         removed.append({"start": r["low"], "end": r["high"] + LENGTH})
                 edges = [0, *[x for r in removed for x in (r["start"], r["end"])], len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                for column, value in zip(out.values(), (len(data), removed, hashlib.sha256(left).hexdigest(), left)):
+                values = len(data), removed, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore"), left
+                for column, value in zip(out.values(), values):
                     column.append(value)
-            if not with_text:
+            if not with_bytes:
                 del out["kept"]
-            types = dict(n_bytes=pa.int64(), kept_sha256=pa.string(), kept=pa.binary())
+            types = dict(n_bytes=pa.int64(), kept_sha256=pa.string(), text=pa.string(), kept=pa.binary())
             types["removed"] = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             arrays = [pa.array(values, types[name]) for name, values in out.items()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", *out])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {doc_id}, n_bytes long, removed array<struct<start: long, `end`: long>>, kept_sha256 string"
-    return rows.select("doc_id", "text", "ranges").mapInArrow(run, schema + ", kept binary" * with_text)
+    schema = f"doc_id {doc_id}, n_bytes long, removed array<struct<start: long, `end`: long>>, kept_sha256 string, text string"
+    return rows.select("doc_id", "text", "ranges").mapInArrow(run, schema + ", kept binary" * with_bytes)
 
 
 def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of the rest."""
-    left = remove_repeated_substrings(read_table(spark, data_dir, "documents"), with_text=False)
+    """How much of each document repeats elsewhere, and the rest with its digest."""
+    left = remove_repeated_substrings(read_table(spark, data_dir, "documents"), with_bytes=False)
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     spans = F.size("removed").cast("long")
-    return left.select("doc_id", "n_bytes", length.alias("n_removed"), spans.alias("n_spans"), "kept_sha256")
+    return left.select("doc_id", "n_bytes", length.alias("n_removed"), spans.alias("n_spans"), "kept_sha256", "text")

@@ -44,6 +44,6 @@ def test_matches_plain_search(spark):
         for span in r.removed:
             removed[span.start : span.end] = b"\1" * (span.end - span.start)
         assert (removed, bytes(r.kept)) == (gone, left), r.doc_id
-        assert r.kept_sha256 == hashlib.sha256(left).hexdigest()
+        assert (r.kept_sha256, r.text) == (hashlib.sha256(left).hexdigest(), left.decode(errors="ignore"))
         assert all(a.end < b.start for a, b in zip(r.removed, r.removed[1:]))
     assert remove_repeated_substrings(docs.limit(0)).count() == 0
