@@ -17,6 +17,7 @@ from sightline.session import work_root
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 SMALL_PAIR = 4096
+RINGS = 4
 
 
 def sphere_point(latitude: Column, longitude: Column) -> dict[str, Column]:
@@ -73,6 +74,43 @@ def _neighbours(boxes: DataFrame, reach: int, scale: float) -> DataFrame:
     return pairs.join(cells.select(F.col("cell").alias("parent_b")), "parent_b")
 
 
+def nearest_within(wanted: DataFrame, offered: DataFrame, max_km: float, max_days: int) -> DataFrame:
+    """The closest row of ``offered`` for each row of ``wanted`` that has one within both limits.
+
+    Both have a unique ``id``, ``x``, ``y``, ``z`` and ``day`` (a number).  Fewer days apart
+    count first, then the shorter distance.  Returned are ``id``, ``days_apart`` and the
+    ``offered`` id.
+
+    The search widens ring by ring, each four times as wide as the last.  A row that has
+    found something goes on only with days nearer than that, so where offers are dense,
+    no row ever meets the distant ones.
+    """
+    work_root(wanted.sparkSession)  # names the checkpoint folder where none is set
+    limit = straight_distance(max_km) * (1 + 1e-12) + 1e-15
+    waiting = wanted.select("id", *AXES, "day", F.lit(max_days).alias("most"))
+    found = None
+    for ring in range(RINGS - 1, -1, -1):
+        width = limit / 4**ring
+        cell = [F.floor(F.col(c) / width).alias(f"cell_{c}") for c in AXES]
+        offers = offered.select(F.col("id").alias("offered"), *[F.col(c).alias(f"{c}_b") for c in AXES], F.col("day").alias("day_b"), *cell)
+        around = waiting
+        for c in AXES:
+            here = F.floor(F.col(c) / width)
+            around = around.withColumn(f"cell_{c}", F.explode(F.sequence(here - 1, here + 1)))
+        height = F.sqrt(sum(((F.col(f"cell_{c}") + 0.5) * (F.col(f"cell_{c}") + 0.5) for c in AXES), F.lit(0.0))) * width
+        around = around.where(F.abs(height - 1) <= width)  # cells inside the Earth or above it are empty
+        around = around.withColumn("day_b", F.explode(F.sequence(F.col("day") - F.col("most"), F.col("day") + F.col("most"))))
+        squared = sum(((F.col(c) - F.col(f"{c}_b")) * (F.col(c) - F.col(f"{c}_b")) for c in AXES), F.lit(0.0))
+        met = around.join(offers, ["day_b", *[f"cell_{c}" for c in AXES]]).withColumn("squared", squared)
+        closest = F.min(F.struct(F.abs(F.col("day") - F.col("day_b")).alias("days_apart"), "squared", "offered"))
+        best = met.where(F.col("squared") <= width * width).groupBy("id").agg(closest.alias("best")).checkpoint(eager=True)
+        found = best if found is None else found.unionByName(best)
+        nearer = best.select("id", (F.col("best.days_apart") - 1).alias("nearer"))
+        waiting = waiting.join(nearer, "id", "left").withColumn("most", F.coalesce("nearer", "most")).drop("nearer")
+        waiting = waiting.where("most >= 0")
+    return found.groupBy("id").agg(F.min("best").alias("best")).select("id", "best.days_apart", "best.offered")
+
+
 def linked_groups(points: DataFrame, max_km: float, max_days: int) -> tuple[DataFrame, DataFrame]:
     """Cells whose points are all linked with each other, and the links between cells.
 

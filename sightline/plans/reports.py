@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sightline.functions.json import STRICT, is_json_object
 from sightline.functions.text import format_second, month_number, strip_unicode
+from sightline.operators.matching import match_texts
 from sightline.operators.merge import latest_per_key, merge_versions
 from sightline.operators.once import select_once
 from sightline.plans.context import fresh_store, load
@@ -169,6 +170,23 @@ def report_day_ranges(reports: DataFrame) -> DataFrame:
         F.array_min(days(1, False)).alias("first_day"), F.array_max(days(12, True)).alias("last_day"))
 
 
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The latest version of every numbered report."""
+    return latest_per_key(reports.where("report_number is not null"), ["report_number"], "pulled_datetime")
+
+
+def match_unnumbered(unnumbered: DataFrame, known: DataFrame) -> DataFrame:
+    """The likeliest number of reports that came without one: ``id``, ``matched_number``, ``score``.
+
+    ``unnumbered`` has a unique ``id``, ``state`` and ``observed``; ``known`` is one row per
+    numbered report.  Numbers are found by what was observed, even if words of it changed;
+    none is given twice.  Reports without a match keep NULLs.
+    """
+    side = lambda df, key: df.select(F.col(key).alias("id"), F.col("state").alias("label"), F.col("observed").alias("text"))
+    found = match_texts(side(unnumbered, "id"), side(known, "report_number"))
+    return unnumbered.select("id").join(found, "id", "left").select("id", F.col("original").alias("matched_number"), "score")
+
+
 def report_version_history(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Every version of every report with the time span in which it was the latest.
 

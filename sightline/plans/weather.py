@@ -31,7 +31,9 @@ from sightline.plans.context import fresh_store, load
 from sightline.schemas import WEATHER_CACHE, WEATHER_CACHE_COLUMNS, WEATHER_KEY, WEATHER_MEMBERS
 from sightline.session import run_date
 from sightline.sources.store import TableStore
+from sightline.sources.tables import read_table
 
+DAILY_QUOTA = 1000
 DEFAULT_LIMIT = 900
 # Stands in for the address of the weather service in use.
 EXAMPLE_SERVICE_URL = "https://weather.example.org/timeline/"
@@ -55,13 +57,10 @@ def build_weather(cache: DataFrame, strict: bool = True) -> DataFrame:
     return parsed.select("hexid", "timestamp", *first_day_columns(F.col("_p"), strict))
 
 
-def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
-    """Payloads that strict typing would reject, with the first reason:
-    'not_json' (not one JSON object), 'bad_days' (``days`` present but not an
-    array of objects) or 'bad_number' (a numeric member of the first day holding
-    text that is not a number, or an object, array or boolean)."""
+def payload_problems(cache: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns of every row with a payload, and ``reason``: why strict typing would reject it, or NULL."""
     data = F.col("data")
-    parsed = select_once(cache.where(data.isNotNull()), ["hexid", "timestamp", "date_pulled"], [
+    parsed = select_once(cache.where(data.isNotNull()), keep, [
         parse_payload(data, strict=False).alias("_p"),
         F.from_json(data, "struct<days: string>", STRICT)["days"].alias("_days"),
         F.from_json(data, "struct<days: array<string>>", STRICT)["days"].alias("_items"),
@@ -80,8 +79,28 @@ def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
         .when(not_array | F.coalesce(non_object_item, F.lit(False)), F.lit("bad_days"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return parsed.select("hexid", "timestamp", "date_pulled", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    return parsed.select(*keep, reason.alias("reason"))
+
+
+def weather_payload_quarantine(cache: DataFrame) -> DataFrame:
+    """Payloads that strict typing would reject, with the first reason:
+    'not_json' (not one JSON object), 'bad_days' (``days`` present but not an
+    array of objects) or 'bad_number' (a numeric member of the first day holding
+    text that is not a number, or an object, array or boolean)."""
+    return payload_problems(cache, ["hexid", "timestamp", "date_pulled"]).where("reason is not null")
+
+
+def placed_replies(cache: DataFrame) -> DataFrame:
+    """Weather that can be lent to other places: build_weather's columns, with the reply's own
+    ``latitude`` and ``longitude``.  Replies without a day, without a place given in numbers, or
+    that strict typing would reject are left out."""
+    sound = payload_problems(cache, ["hexid", "timestamp", "data"]).where("reason is null")
+    parsed = select_once(sound, ["hexid", "timestamp"], [
+        parse_payload(F.col("data"), strict=False).alias("_p"),
+        F.from_json("data", "struct<latitude: double, longitude: double>", STRICT).alias("_place"),
+    ])
+    placed = parsed.where((F.size("_p.days") > 0) & F.col("_place.latitude").isNotNull() & F.col("_place.longitude").isNotNull())
+    return placed.select("hexid", "timestamp", "_place.*", *first_day_columns(F.col("_p"), strict=False))
 
 
 def failed_weather_keys(cache: DataFrame, geocoded: DataFrame) -> DataFrame:
@@ -337,7 +356,30 @@ def weather_fetch_log(store: TableStore) -> DataFrame:
     return calls.select("run", *WEATHER_KEY, "called_on", "status", "latency_ms", F.col("status").isNotNull().alias("stored"))
 
 
+def call_quota_by_day(calls: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
+    """Calls, failures and timeouts of each day of a call log, and what they left of the quota.
+
+    Every call counts, also refused and repeated ones; ``quota_left`` is negative on days
+    that went over the quota."""
+    n = F.count(F.lit(1))
+    return calls.groupBy(F.col("called_at").cast("date").alias("day")).agg(
+        n.alias("calls"), F.count_if(F.col("status") != 200).alias("failures"), F.count_if(F.col("status").isNull()).alias("timeouts"),
+        (F.lit(quota) - n).alias("quota_left"))
+
+
+CALL_QUOTA_BY_DAY_SQL = """
+SELECT CAST(called_at AS DATE) AS day, count(*) AS calls, count(*) FILTER (status <> 200) AS failures,
+       count(*) FILTER (status IS NULL) AS timeouts, 1000 - count(*) AS quota_left
+FROM weather_calls GROUP BY 1
+"""
+
+
 # -------------------------------------------------------------------------- jobs
+def call_quota_by_day_job(spark: SparkSession, data_dir: str, quota: int = DAILY_QUOTA) -> DataFrame:
+    """Compare the weather calls of each day with the daily quota."""
+    return call_quota_by_day(read_table(spark, data_dir, "weather_calls"), quota)
+
+
 def build_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table built from the stored cache."""
     return build_weather(load(spark, data_dir, "weather_cache"))

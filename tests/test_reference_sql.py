@@ -11,6 +11,7 @@ CASES = {
     "build_weather": (weather.build_weather_job, weather.WEATHER_SQL),
     "missing_weather_keys": (weather.missing_weather_keys_job, weather.MISSING_WEATHER_KEYS_SQL),
     "take_fetch_budget": (weather.take_fetch_budget_job, weather.TAKE_FETCH_BUDGET_SQL),
+    "call_quota_by_day": (weather.call_quota_by_day_job, weather.CALL_QUOTA_BY_DAY_SQL),
     "failed_weather_keys": (weather.failed_weather_keys_job, weather.FAILED_WEATHER_KEYS_SQL),
     "repair_weather_cache": (weather.repair_weather_cache_job, weather.REPAIR_WEATHER_CACHE_SQL),
     "build_sightings": (sightings.build_sightings_job, sightings.SIGHTINGS_SQL),
