@@ -9,8 +9,8 @@ Steps, each reading what the previous one published:
 5. check the sources, then build, check and publish ``weather`` and ``sightings``.
 
 Every completed step is recorded as a marker (``refresh_progress``) under the
-run's parameters; a start marker records the version count of the step's output
-table, so a step whose publish landed just before a stop is recognised too.
+run's parameters.  Published versions carry the name of the run and step, so a step
+whose publish landed just before a stop is recognised too, whatever other runs did since.
 Restarting with the same parameters skips completed steps, so a run stopped at
 any point ends with the same published tables as an uninterrupted one.  An error stops the run: tables published before it
 stay published, later ones are untouched.
@@ -46,17 +46,10 @@ OUTPUT = {
 }
 
 
-def _published_before_stop(store: TableStore, run: str, step: str) -> bool:
-    """True when an earlier attempt of ``step`` published its output but stopped
-    before recording it as done (the output gained a version since the start)."""
-    prefix = f"{run}-{step}@"
-    started = [int(m[len(prefix):]) for m in store.marks("refresh_started") if m.startswith(prefix)]
-    return bool(started) and store.version_count(OUTPUT[step]) > max(started)
-
-
-def batch_lines(store: TableStore) -> DataFrame:
-    """The published scraped batch as ``line_id, batch_id, line`` rows."""
-    text = store.spark.read.text(store.current_path("report_batch"))
+def batch_lines(store: TableStore, run: str) -> DataFrame:
+    """The batch that ``run`` scraped, as ``line_id, batch_id, line`` rows."""
+    path = next(v.path for v in reversed(store.versions("report_batch")) if v.run == f"{run}-pull_new_reports")
+    text = store.spark.read.text(path)
     return text.select(
         F.monotonically_increasing_id().alias("line_id"), F.lit(0).cast("long").alias("batch_id"),
         F.col("value").alias("line"))
@@ -79,20 +72,19 @@ def run_full_refresh(
     for step in STEPS:
         if f"{run}-{step}" in done:
             continue
-        if _published_before_stop(store, run, step):
-            store.mark("refresh_progress", f"{run}-{step}")
-            continue
-        store.mark("refresh_started", f"{run}-{step}@{store.version_count(OUTPUT[step])}")
-        if step == "pull_new_reports":
-            pull_new_reports(store, site_pages, as_of, trial)
-        elif step == "merge_reports":
-            merge_report_batch(store, batch_lines(store))
-        elif step == "merge_geocoded":
-            merge_geocoded_batch(store, map_archives)
-        elif step == "refresh_weather_cache":
-            refresh_weather_cache(store, store.read("geocoded", GEOCODED), weather_service, limit, as_of.date())
-        elif step == "build_warehouse":
-            store.publish("warehouse_checks", build_warehouse(store))
+        # A stop may lie between a step's publish and its marker.
+        if not store.published_by(OUTPUT[step], f"{run}-{step}"):
+            with store.as_run(f"{run}-{step}"):
+                if step == "pull_new_reports":
+                    pull_new_reports(store, site_pages, as_of, trial)
+                elif step == "merge_reports":
+                    merge_report_batch(store, batch_lines(store, run))
+                elif step == "merge_geocoded":
+                    merge_geocoded_batch(store, map_archives)
+                elif step == "refresh_weather_cache":
+                    refresh_weather_cache(store, store.read("geocoded", GEOCODED), weather_service, limit, as_of.date())
+                elif step == "build_warehouse":
+                    store.publish("warehouse_checks", build_warehouse(store))
         store.mark("refresh_progress", f"{run}-{step}")
     return store.read("warehouse_checks")
 

@@ -7,16 +7,27 @@ write leaves the previous version current.  Publishing a result computed from
 the table itself is safe because the new version goes to a new folder (Spark
 refuses to overwrite a path that the same plan reads).
 
+Before it is written, a version claims its number with a note of its time and run.
+A note can be made only once, so two writers never share a number.  The notes of
+the versions that were completed are the table's log: they tell how it stood at any
+time, and which run published what.
+
 Tables not yet published fall back to ``{seed_dir}/{name}.parquet``, so a store
 can start from the stored tables of a data folder.  Old versions are kept as
-history; nothing here deletes data.
+history, unless the store that published them removes them itself.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,11 +36,23 @@ from sightline.sources.tables import read_table, table_path
 _VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
+@dataclass(frozen=True)
+class Version:
+    """A completed version of a table; time and run are None where nothing noted them."""
+
+    number: int
+    path: str
+    published_at: _dt.datetime | None
+    run: str | None
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
+        self.run: str | None = None
+        self._own_paths: set[str] = set()
 
     # -- file system access through the session's Hadoop configuration --------
     def _fs(self, path: str):
@@ -57,6 +80,78 @@ class TableStore:
     def version_count(self, name: str) -> int:
         return sum(1 for _, _, ok in self._versions(name) if ok)
 
+    # -- the log of versions ---------------------------------------------------
+    @contextmanager
+    def as_run(self, run: str) -> Iterator[None]:
+        """Note ``run`` with every version published inside the block."""
+        before, self.run = self.run, run
+        try:
+            yield
+        finally:
+            self.run = before
+
+    def _claim(self, name: str, published_at: _dt.datetime | None) -> str:
+        """Take the next free version number of ``name`` and return the folder for it."""
+        versions = self._versions(name)
+        number = (versions[-1][0] + 1) if versions else 1
+        time = published_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        while True:
+            folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+            fs, note = self._fs(f"{self.root}/_versions/{name}/{number:08d}")
+            try:
+                out = fs.create(note, False)  # fails if another writer has the number
+            except Py4JJavaError:
+                if not fs.exists(note):
+                    raise
+                number += 1
+                continue
+            out.write(json.dumps({"folder": folder, "published_at": time.isoformat(), "run": self.run}).encode())
+            out.close()
+            path = f"{self.root}/{name}/{folder}"
+            self._own_paths.add(path)
+            return path
+
+    def versions(self, name: str) -> list[Version]:
+        """All completed versions of ``name``, oldest first."""
+        found = []
+        for number, path, committed in self._versions(name):
+            if committed:
+                fs, note = self._fs(f"{self.root}/_versions/{name}/{number:08d}")
+                content = {}
+                if fs.exists(note):
+                    stream = fs.open(note)
+                    text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    stream.close()
+                    content = json.loads(text or "{}")
+                time = content.get("published_at")
+                found.append(Version(number, path, time and _dt.datetime.fromisoformat(time), content.get("run")))
+        return found
+
+    def published_by(self, name: str, run: str) -> bool:
+        """Whether ``run`` has completed a version of ``name``."""
+        return any(version.run == run for version in self.versions(name))
+
+    def version_at(self, name: str, time: _dt.datetime) -> Version | None:
+        """The last version published at or before ``time``."""
+        known = [v for v in self.versions(name) if v.published_at is not None and v.published_at <= time]
+        return max(known, key=lambda v: (v.published_at, v.number), default=None)
+
+    def remove_versions_before(self, name: str, number: int) -> list[int]:
+        """Remove versions older than ``number`` that this store object has published itself.
+
+        The current version always stays, as do versions of other runs.
+        """
+        versions = self.versions(name)
+        removed = []
+        for version in versions[:-1]:
+            own = next((p for p in self._own_paths if p.endswith(version.path.rsplit("/", 1)[-1])), None)
+            if version.number < number and own is not None:
+                fs, folder = self._fs(own)
+                fs.delete(folder, True)
+                self._own_paths.discard(own)
+                removed.append(version.number)
+        return removed
+
     def has(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -106,9 +201,7 @@ class TableStore:
 
     def promote(self, name: str, staged_path: str) -> DataFrame:
         """Make a staged folder the next version of ``name`` with one directory rename."""
-        versions = self._versions(name)
-        number = (versions[-1][0] + 1) if versions else 1
-        target = f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        target = self._claim(name, None)
         fs, src = self._fs(staged_path)
         _, dst = self._fs(target)
         fs.mkdirs(dst.getParent())
@@ -116,17 +209,13 @@ class TableStore:
             raise OSError(f"could not move {staged_path} to {target}")
         return self.spark.read.parquet(target)
 
-    def next_version_path(self, name: str) -> str:
-        versions = self._versions(name)
-        number = (versions[-1][0] + 1) if versions else 1
-        return f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:12]}"
-
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
+    def publish(self, name: str, df: DataFrame, published_at: _dt.datetime | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return its published contents.
 
         The new version becomes current only when the write has fully committed.
+        ``published_at`` is the time noted for it, by default the present (UTC).
         """
-        path = self.next_version_path(name)
+        path = self._claim(name, published_at)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -149,7 +238,7 @@ class TableStore:
     def publish_with(self, name: str, writer) -> str:
         """Publish files written by ``writer(path)`` (any format) as the next
         version of ``name``; returns the version's path."""
-        path = self.next_version_path(name)
+        path = self._claim(name, None)
         writer(path)
         return path
 

@@ -35,3 +35,17 @@ def test_runs_end_like_one_merge_and_resume_after_a_stop(spark, tiny, monkeypatc
         catch_up_refreshes(store, batches, archives)
     monkeypatch.setattr(store, "publish", publish)
     assert sorted(map(tuple, catch_up_refreshes(store, batches, archives).collect())) == log
+
+
+def test_late_lines_are_merged_once(spark, tiny):
+    batches, archives = load(spark, tiny, "report_batches"), load(spark, tiny, "map_archives")
+    store = fresh_store(spark, tiny, "late")
+    catch_up_refreshes(store, batches.where("line_id % 7 <> 0"), archives)
+    versions = store.version_count("reports")
+    catch_up_refreshes(store, batches, archives)
+    rows, _ = scan_report_lines(batches)
+    keys = lambda df: sorted((r.report_number or 0, str(r.pulled_datetime)) for r in df.collect())
+    assert keys(store.read("reports")) == keys(merge_reports(load(spark, tiny, "reports"), rows))
+    assert store.version_count("reports") == versions + 1
+    catch_up_refreshes(store, batches, archives)
+    assert store.version_count("reports") == versions + 1

@@ -37,6 +37,22 @@ def test_stop_after_each_publish_resumes_to_the_same_tables(spark, tiny, monkeyp
         assert run(spark, tiny, store) == whole
 
 
+def test_a_run_in_between_does_not_hide_a_lost_merge(spark, tiny, monkeypatch):
+    whole = run(spark, tiny, fresh_store(spark, tiny, "whole"))
+    store = fresh_store(spark, tiny, "overtaken")
+
+    def stops(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "merge_report_batch", stops)
+        with pytest.raises(KeyboardInterrupt):
+            run(spark, tiny, store)
+    with store.as_run("another"):
+        store.publish("reports", load(spark, tiny, "reports"))
+    assert run(spark, tiny, store)["reports"] == whole["reports"]
+
+
 def test_other_parameters_are_another_run(spark, tiny, tmp_path):
     store = fresh_store(spark, tiny, "trial")
     run(spark, tiny, store, trial=True)
