@@ -23,6 +23,7 @@ import random
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,8 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every pattern match, in order of start and kind."""
     found = [(start, "email", end) for start, end in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((m.start(), "ip", m.end()))
     for m in CARD.finditer(text):
         if 14 <= len(digits := digits_of(m[0])) <= 19 and passes_check_digit(digits):
@@ -235,7 +237,7 @@ def find_spans(text: str, model: SegmentModel) -> list[tuple[int, str, int]]:
         for start, kind, end in model.label(text[low:high]):
             while at < len(taken) and taken[at][1] <= low:
                 at += 1
-            nearby = (span for span in taken[at:] if span[0] < high)
+            nearby = takewhile(lambda span: span[0] < high, map(taken.__getitem__, range(at, len(taken))))
             if not any(a < low + end and low + start < b for a, b in nearby):
                 added.append((low + start, kind, low + end))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, *ADDED_KINDS))}

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from sightline.llm.personal_data import base_spans, find_personal_data, find_spans, practice_text, train_model
 
@@ -50,8 +51,21 @@ def test_model_on_unseen_numbers():
 
 
 def test_rows_and_long_texts(spark):
-    rows = [(1, None, "x"), (2, "", None), (3, "é me@example.org", None), (4, "1" * 100_000 + "z" * 100_000 + " 10.0.0.1", None), (5, "12 " * 20_000, "")]
+    rows = [(1, None, "x"), (2, "", None), (3, "é me@example.org", None), (4, "1" * 100_000 + "z" * 100_000 + " 10.0.0.1", None), (5, "12 " * 20_000, ""),
+            (6, "0" * 5000 + "1.2.3.4", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     got = {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(docs).collect()}
-    assert got == {1: [], 2: [], 3: [("email", 2, 16)], 4: [("ip", 200_001, 200_009)], 5: []}
+    assert got == {1: [], 2: [], 3: [("email", 2, 16)], 4: [("ip", 200_001, 200_009)], 5: [], 6: [("ip", 0, 5007)]}
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_number_of_matches():
+    model = train_model()
+    line = "2024-05-17 10:00:01 10.0.0.1 call 555 0100 ext 12, "
+
+    def seconds(n):
+        start = time.process_time()
+        find_spans(line * n, model)
+        return time.process_time() - start
+
+    assert seconds(4000) < 0.2 + 7 * seconds(1000)
