@@ -31,6 +31,12 @@ def archive_placemarks(archives: DataFrame) -> DataFrame:
     return extract_placemarks(scan_archive_placemarks(archives), ["archive_id"])
 
 
+def archive_alignment(archives: DataFrame) -> DataFrame:
+    """The alignment check of every archive that has folders, even if all are empty."""
+    folders = scan_kml(archives, ["archive_id"], zip_member=KML_MEMBER)
+    return check_alignment(extract_placemarks(folders, ["archive_id"]), ["archive_id"])
+
+
 def extract_locations(archives: DataFrame) -> DataFrame:
     """Typed locations of every report folder of every archive: the geocoded
     columns plus ``archive_id`` and ``archive_fetched_at``.  A folder without a
@@ -168,7 +174,7 @@ def extract_placemarks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_kml_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_alignment(archive_placemarks(load(spark, data_dir, "map_archives")), ["archive_id"])
+    return archive_alignment(load(spark, data_dir, "map_archives"))
 
 
 def moved_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ tag does not detach what surrounds it.  Script and style text is raw text and ne
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -136,6 +137,7 @@ class PageReader(HTMLParser):
         self.first_selectors = first_selectors
         self.field_class = field_class
         self.stack: list[_Node] = []
+        self.n_open: Counter[str] = Counter()  # by tag, so that no search runs for what is not open
         self.captures: list[_Capture] = []
         self.links = []
         self.firsts = {}
@@ -145,11 +147,16 @@ class PageReader(HTMLParser):
     # -- tree maintenance ----------------------------------------------------
     def _close_to(self, index):
         while len(self.stack) > index:
-            node = self.stack.pop()
-            for fn in node.on_close:
-                fn()
+            self._closed(self.stack.pop())
+
+    def _closed(self, node):
+        self.n_open[node.tag] -= 1
+        for fn in node.on_close:
+            fn()
 
     def _close_nearest(self, names, stops):
+        if not any(self.n_open[name] for name in names):
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             tag = self.stack[i].tag
             if tag in names:
@@ -196,6 +203,7 @@ class PageReader(HTMLParser):
                 fn()
             return
         self.stack.append(node)
+        self.n_open[tag] += 1
         if tag == "p":
             p = _Paragraph(node)
             self.paragraphs.append(p)
@@ -207,13 +215,14 @@ class PageReader(HTMLParser):
             self._close_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
+        if not self.n_open[tag]:
+            return
         stops = frozenset({"table"} - {tag}) if tag in TABLE_TAGS else CLOSING_STOPS
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 self._flush_text_node()
                 if tag in TEXT_STYLES:
-                    for fn in self.stack.pop(i).on_close:
-                        fn()
+                    self._closed(self.stack.pop(i))
                 else:
                     self._close_to(i)
                 return

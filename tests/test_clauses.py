@@ -102,6 +102,12 @@ def test_an_empty_folder_gives_a_row_without_values(spark):
     assert (complete.count(), incomplete.count()) == (1, 1)
 
 
+def test_an_archive_of_empty_folders_is_checked_too(spark):
+    archives = _archives(spark, [("u", 1, [None, None]), ("u", 2, [(5, 10.0, 20.0), None]), ("u", 3, [])])
+    assert sorted(map(tuple, locations.archive_alignment(archives).collect())) == [
+        (0, 0, 0, 0, 0, 0, 0, True), (1, 1, 1, 1, 1, 1, 1, True)]
+
+
 def test_moves_are_measured_from_the_last_export_with_a_position(spark):
     exports = [("u", 1, [(1, 10.0, 20.0), (2, 0.0, 0.0)]), ("u", 2, [(2, 0.0, 0.0)]), ("u", 3, [(1, 10.0, 20.01), (2, 0.0, 0.0)])]
     rows = locations.moved_locations(_archives(spark, exports)).collect()

@@ -127,3 +127,16 @@ def test_null_token_function_in_sql(spark):
     register_sql_functions(spark)
     got = spark.sql("SELECT null_if_token('null') AS a, null_if_token('NULL') AS b, null_if_token(NULL) AS c").first()
     assert (got.a, got.b, got.c) == (None, "NULL", None)
+
+
+def test_time_grows_with_open_elements():
+    import time
+
+    from sightline.sources.html import read_page
+
+    def seconds(n):
+        start = time.process_time()
+        read_page("<div>" * n + "</b>" * n, "https://example.org/", {}, {}, "field")
+        return time.process_time() - start
+
+    assert seconds(16_000) < 0.2 + 8 * seconds(4000)
