@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 
 def jobs() -> dict[str, Callable]:
-    from sightline.plans import catch_up, csv_state, history, locations, places, refresh, reports, sightings, site, warehouse, weather, withdrawals
+    from sightline.plans import catch_up, csv_state, history, locations, places, profiles, refresh, reports, sightings, site, warehouse, weather, withdrawals
     from sightline.streaming import changes, merges
 
     found = {}
-    for module in (site, reports, locations, places, weather, sightings, warehouse, refresh, catch_up, csv_state, history, withdrawals, merges, changes):
+    for module in (site, reports, locations, places, weather, sightings, warehouse, refresh, catch_up, csv_state, history, profiles, withdrawals, merges, changes):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 found[name[: -len("_job")]] = fn

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.text import path_ends_with
@@ -44,6 +44,7 @@ COUNTY_PAGE = "show_county_reports.asp"
 LABEL_OF_COLUMN = {c: c for c in REPORT_TEXT_COLUMNS} | {A_AND_G_COLUMN: A_AND_G_KEY}
 KNOWN_LABELS = list(LABEL_OF_COLUMN.values())
 
+REPORT_LEVEL = 3  # hops from an index page to a report
 FULL_CRAWL = [Hop("cs"), Hop("cs"), Hop("caption")]
 # Trial run: the first state of each index page only, and every county of a
 # state but its first.
@@ -168,7 +169,40 @@ def shared_page_links(pages: DataFrame) -> DataFrame:
     return extract_links(parsed, ["nav"], ["page_id"]).select("page_id", "pos", "href", "target")
 
 
+def recrawl_schedule(pages: DataFrame, crawled: DataFrame, budget: int, as_of: _dt.date) -> DataFrame:
+    """The report pages to fetch again: those likeliest to have changed, shared between counties.
+
+    ``due`` is the number of changes expected since the last fetch.  It follows from the
+    changes between earlier fetches, over the time they span and one more year, in which
+    every page is taken to have changed once.  Each county's most due page comes first,
+    then each one's second, and so on until the ``budget`` is spent.
+    """
+    fetched = pages.where("status = 200 and html is not null").select(
+        "url", "page_id", "fetched_at", F.sha2("html", 256).alias("content"))
+    before = F.lag("content").over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
+    history = fetched.withColumn("changed", F.coalesce(before != F.col("content"), F.lit(False))).groupBy("url").agg(
+        F.count_if("changed").alias("changes"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    since = F.datediff(F.lit(as_of), F.col("last").cast("date"))
+    span = F.datediff(F.col("last").cast("date"), F.col("first").cast("date"))
+    rate = (F.col("changes") + 1) / (span + 365)
+    named = [F.try_parse_url("parent_url", F.lit("QUERY"), F.lit(c)).alias(c) for c in ("state", "county")]
+    due = crawled.where(F.col("level") == REPORT_LEVEL).select("url", *named).join(history, "url", "left").select(
+        "url", "state", "county", F.coalesce("changes", F.lit(0)).alias("changes"), (rate * since).alias("due"))
+    order = [F.col("due").desc_nulls_last(), F.col("url")]
+    turns = due.withColumn("turn", F.row_number().over(Window.partitionBy("state", "county").orderBy(*order)))
+    chosen = turns.where(F.col("turn") <= budget).orderBy("turn", *order).limit(budget)
+    # At most ``budget`` rows are numbered.
+    place = F.row_number().over(Window.orderBy("turn", *order)).cast("long")
+    return chosen.select(place.alias("place"), "url", "state", "county", "changes", "due")
+
+
 # -------------------------------------------------------------------------- jobs
+def recrawl_schedule_job(spark: SparkSession, data_dir: str, limit: int = 500,
+                         as_of: _dt.date = _dt.date(2027, 1, 1)) -> DataFrame:
+    """Choose which report pages to fetch again within a budget."""
+    return recrawl_schedule(load(spark, data_dir, "site_pages"), crawl_report_site_job(spark, data_dir), limit, as_of)
+
+
 def _report_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "site_pages")
     return read_site(pages.where(is_report_page() & (F.col("status") == 200)))
