@@ -220,37 +220,47 @@ def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataF
         compared.select("a", "node", "component", F.size("shingles").alias("n"), rest.alias("rest")), "beyond-centers"
     )
     least_common = lambda n, m: THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT)
+    # Sets that differ more in size than the threshold allows are never linked.
+    partner = F.greatest("smallest", F.ceil(F.col("n") * THRESHOLD_PERCENT / 100))
     # A node that lacks d shingles for a link must share d of its rest with the other, so
     # it shares one even if its d - 1 most common ones are left out.
     main = F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main")
     smallest = rests.groupBy("a").agg(F.min("n").alias("smallest"), main)
-    lacking = F.ceil(least_common(F.col("n"), F.col("smallest"))) - (F.col("n") - F.size("rest"))
+    lacking = F.ceil(least_common(F.col("n"), partner)) - (F.col("n") - F.size("rest"))
     every = rests.join(smallest, "a").select(
-        "a", "main", "node", "component", F.explode("rest").alias("shingle"),
+        "a", "main", "node", "component", F.col("n").alias("size"), (F.col("n") - F.size("rest")).alias("common"),
+        F.explode("rest").alias("shingle"),
         (F.size("rest") - F.greatest(lacking, F.lit(1)) + 1).alias("enough"),
     )
     spread = every.groupBy("a", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
     every = save(every.join(spread, ["a", "shingle"], "left"), "shingles-beyond-centers")
     rarest = Window.partitionBy("a", "node").orderBy(F.coalesce("n", F.lit(1)), "shingle")
-    shared = every.withColumn("nth", F.row_number().over(rarest)).filter("n is not null")
-    own = shared.filter("nth <= enough and component != main").select("a", "main", "node", "component", "shingle")
+    shared = every.withColumn("nth", F.row_number().over(rarest)).filter("n is not null and nth <= enough")
+    own = shared.filter("component != main")
 
     # Components, not nodes, meet first: within a component nothing is left to find.
     # One of the two is not the center's.
-    meeting = own.select("a", "main", "shingle", "component").distinct().join(
-        shared.select("a", "shingle", F.col("component").alias("other")).distinct(), ["a", "shingle"]
-    ).filter("other = main or component < other").drop("main")
-    others = shared.select("a", "shingle", F.col("component").alias("other"), F.col("node").alias("b"))
+    sizes = F.min("size").alias("low"), F.max("size").alias("high")
+    several = own.groupBy("a", "main", "shingle", "component").agg(*sizes).alias("x")
+    others = shared.groupBy("a", "shingle", F.col("component").alias("other")).agg(*sizes).alias("y")
+    alike = lambda less, more: 100 * F.col(less) >= THRESHOLD_PERCENT * F.col(more)
+    meeting = several.join(others, ["a", "shingle"]).filter(
+        (F.expr("other = main") | F.expr("component < other")) & alike("x.high", "y.low") & alike("y.high", "x.low")
+    ).select("a", "shingle", "component", "other")
+    # Two nodes share at most what both share with the center, and what both have beyond it.
+    x, y = own.drop("main").alias("x"), shared.select("a", "shingle", F.col("component").alias("other"), "node", "size", "common").alias("y")
+    most = F.least("x.common", "y.common") + F.least(F.expr("x.size - x.common"), F.expr("y.size - y.common"))
     by_shingle = (
-        meeting.join(own, ["a", "shingle", "component"])
-        .join(others, ["a", "shingle", "other"])
-        .select(F.col("node").alias("a"), "b")
+        meeting.join(x, ["a", "shingle", "component"])
+        .join(y, ["a", "shingle", "other"])
+        .filter(most >= least_common(F.col("x.size"), F.col("y.size")))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
 
     # What two nodes share with the center bounds what they share through it.
     sized = mixed.join(rests.select("a", "node", "n", (F.col("n") - F.size("rest")).alias("common")), ["a", "node"])
     around = sized.groupBy("bucket").agg(F.min("n").alias("smallest"), main)
-    able = sized.join(around, "bucket").filter(F.col("common") >= least_common(F.col("n"), F.col("smallest")))
+    able = sized.join(around, "bucket").filter(F.col("common") >= least_common(F.col("n"), partner))
     x, y = able.filter("component != main").alias("x"), able.alias("y")
     enough = F.least("x.common", "y.common") >= least_common(F.col("x.n"), F.col("y.n"))
     by_bucket = x.join(
