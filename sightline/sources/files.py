@@ -76,6 +76,41 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return raw.select([_cast_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
 
 
+_WHOLE_NUMBER = r"-?(0|[1-9][0-9]*)"
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# From the narrowest type to the widest: its name, and the form its values have in text.
+_TYPE_FORMS = [
+    ("bigint", _WHOLE_NUMBER),
+    ("double", _WHOLE_NUMBER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"),
+    ("date", _DAY),
+    ("timestamp_ntz", _DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}"),
+]
+
+
+def infer_types(raw: DataFrame) -> list[tuple[str, str, int]]:
+    """Name, type and number of NULLs of every column of a table of text.
+
+    All values count, in one pass over the table.  A column gets the narrowest type that
+    keeps every value: numbers with superfluous zeros in front (``007``), padded values
+    and empty text stay text, and so does a column without values.
+    """
+    found = []
+    for i, name in enumerate(raw.columns):
+        value = F.col(f"`{name.replace('`', '``')}`")
+        found += [F.count(F.lit(1)).alias(f"rows{i}"), F.count(value).alias(f"values{i}")]
+        for type_name, form in _TYPE_FORMS:
+            typed = value.try_cast(type_name)
+            real = typed.isNotNull() & (F.abs(typed) < float("inf") if type_name == "double" else F.lit(True))
+            found.append(F.count_if(value.rlike(rf"\A{form}\z") & real).alias(f"{type_name}{i}"))
+    counts = raw.agg(*found).first()
+    types = []
+    for i, name in enumerate(raw.columns):
+        values = counts[f"values{i}"]
+        fitting = [t for t, _ in _TYPE_FORMS if values and counts[f"{t}{i}"] == values]
+        types.append((name, fitting[0] if fitting else "string", counts[f"rows{i}"] - values))
+    return types
+
+
 def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists", keep_nulls: bool = False) -> None:
     """One JSON object per line; NULL fields are left out unless ``keep_nulls``."""
     (df.write.mode(mode)

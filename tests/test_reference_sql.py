@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sightline.plans import locations, reports, sightings, warehouse, weather
+from sightline.plans import locations, reports, search, sightings, unmapped, warehouse, weather
 from tests.reference import assert_same_rows, duck
 
 CASES = {
@@ -43,6 +43,8 @@ CASES = {
     "documents_csv_round_trip": (reports.documents_csv_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
     "documents_ndjson_round_trip": (reports.documents_ndjson_round_trip_job, reports.DOCUMENTS_ROUND_TRIP_SQL),
     "repair_geocoded_state": (locations.repair_geocoded_state_job, locations.REPAIR_GEOCODED_STATE_SQL),
+    "search_reports": (search.search_reports_job, search.SEARCH_REPORTS_SQL),
+    "place_unmapped_reports": (unmapped.place_unmapped_reports_job, unmapped.PLACE_UNMAPPED_REPORTS_SQL),
 }
 
 
