@@ -271,7 +271,7 @@ def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataF
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``key``, ``n_shingles``, ``component_id``, ``kept``.
+    """For each row of ``docs`` (``doc_id``, ``text``): ``key``, ``n_shingles``, ``component``, ``component_id``, ``kept``.
 
     ``component_id`` is the smallest id of the row's group, ``kept`` marks the row
     that has it.  Rows without an id are kept only if no row of their group has one.
@@ -314,15 +314,31 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     named = grouped.join(smallest, "component", "left")
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return named.select(
-        "doc_id", "key", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
+        "doc_id", "key", "n_shingles", "component", component_id.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component_id).alias("kept"),
     )
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that nearly repeat a row of smaller id."""
-    copies = group_near_duplicates(docs).filter("not kept").select("key").distinct()
+    """``docs`` with one row of each group of near duplicates, the one of the smallest id.
+
+    Where several rows have that id, one of them stays.  Rows without words all stay.
+    """
+    groups = save(group_near_duplicates(docs).select("key", "n_shingles", "component", "kept"), "groups")
+    tied = save(
+        groups.filter("kept and n_shingles > 0").groupBy("component")
+        .agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1"),
+        "tied-rows",
+    )
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
-    return rows.join(copies, "key", "left_anti").select("row.*")
+    copies = groups.filter("not kept").select("key").distinct()
+    if tied.isEmpty():
+        return rows.join(copies, "key", "left_anti").select("row.*")
+    others = groups.filter("kept").join(tied, "component").select("key").distinct()
+    firsts = rows.join(tied.select(F.col("first").alias("key")), "key", "left_semi")
+    # Equal keys mean equal ids and texts, so any of the rows can stand for all.
+    one_each = firsts.groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(copies.unionByName(others), "key", "left_anti").select("row.*").unionByName(one_each.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,15 @@ class RepetitionRules:
     percent, inside repeated 3-word windows.  ``span_words``: shortest repeated
     run that counts as a copied passage.  ``max_covered`` and ``max_longest``:
     largest share of the words that all such runs together, and the longest one
-    alone, may cover.
+    alone, may cover.  A run counts wherever it stands, so a passage that is copied once
+    covers twice its length.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     span_words: int = 10
-    max_covered: float = 0.4
-    max_longest: float = 0.3
+    max_covered: float = 0.2
+    max_longest: float = 0.1
 
 
 def longest_repeats(words: np.ndarray, text_of: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Judge URLs by rules on host suffixes and path prefixes.
 
 Every URL is expanded into the expressions a rule could have: each suffix of its
-host at a label boundary, joined with each prefix of its path.  Expressions meet
+host at a label boundary, up to as many labels as a rule has, joined with each prefix
+of its path.  Expressions meet
 the rules in an equi-join on the first digits of a digest; the full digest then
 confirms the match, and the longest matching rule decides.  Only distinct pairs of
 host and path are expanded, so a host with many pages costs no more than its paths.
@@ -43,9 +44,11 @@ def split_url(urls: DataFrame) -> DataFrame:
     return rows.select("row", host.alias("host"), F.regexp_extract("address", r"^[^/?#]*([^?#]*)", 1).alias("path"))
 
 
-def _expressions(targets: DataFrame, path_lengths: list[int]) -> DataFrame:
+def _expressions(targets: DataFrame, path_lengths: list[int], most_labels: int) -> DataFrame:
     """Each distinct ``host`` and ``path`` with the ``digest`` of every expression it fits."""
+    # Only the end of a host can match, however many labels it has.
     labels = F.split("host", r"\.", -1)
+    labels = F.slice(labels, F.greatest(F.size(labels) - most_labels + 1, F.lit(1)), most_labels)
     parts = select_once(targets, ["host", "path"], [labels.alias("labels")])
     lengths = F.filter(F.array(*map(F.lit, path_lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
     suffixes = parts.select(
@@ -65,6 +68,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     split = split_url(urls)
     # One small number per distinct length of a rule's path.
     path_lengths = sorted(r.n for r in rules.select(F.length("path").alias("n")).distinct().collect() if r.n is not None)
+    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
     listed = rules.select(
         F.struct(
             (F.length("host") + F.length("path")).alias("length"),
@@ -77,7 +81,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     buckets = listed.groupBy(F.substring("digest", 1, PREFIX_DIGITS).alias("prefix")).agg(
         F.collect_list(F.struct("digest", "found")).alias("rules")
     )
-    expressions = _expressions(split.filter("host != ''").select("host", "path").distinct(), path_lengths)
+    expressions = _expressions(split.filter("host != ''").select("host", "path").distinct(), path_lengths, max(most_labels, 1))
     matched = expressions.join(buckets, F.substring("digest", 1, PREFIX_DIGITS) == F.col("prefix")).select(
         "host", "path", F.explode(F.filter("rules", lambda r: r["digest"] == F.col("digest"))).alias("match")
     )

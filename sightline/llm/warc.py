@@ -11,6 +11,10 @@ number, checks that none is missing and that the total length is right, and only
 then decodes the chunks.  Records in one piece need no grouping.  A record that
 fails a check has the reason in ``error`` and no payload; the others are unharmed.
 
+Digests are checked by the algorithm that they name, in hexadecimal or base 32 digits, and
+against the payload with or without its transfer framing, as crawlers differ in that.
+A digest of an unknown algorithm is passed over.
+
 Archives are written and read by Spark's own file formats, so they can lie in any
 store that Spark reaches.  Each holds at most ``RECORDS_PER_FILE`` segments, which
 bounds what a task holds.  NULL content is an empty payload.  Pages that repeat the
@@ -19,6 +23,7 @@ smallest id of equal content are responses like it.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -42,6 +47,8 @@ REVISIT_BYTES = 100
 SLICE_BYTES = 4 << 20
 DATE = "2027-01-01T00:00:00Z"
 VERSION = b"WARC/1.1"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 SEGMENT_SCHEMA = (
     "record_id string, record_type string, page_id long, url string, digest string, refers_to long, "
@@ -70,6 +77,16 @@ def decode_chunks(framed: bytes) -> bytes:
         at = end + 4 + size
 
 
+def digest_agrees(digest: str, payload: bytes) -> bool:
+    """Whether ``algorithm:digits`` is the digest of a payload; bare digits are SHA-256."""
+    name, _, digits = digest.rpartition(":")
+    name = name.lower().replace("-", "") or "sha256"
+    if name not in ALGORITHMS:
+        return True
+    found = hashlib.new(name, payload).digest()
+    return digits.lower() == found.hex() or digits.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
 def _record(headers: dict[str, object], block: bytes) -> bytes:
     """One record without the last line break, which the writer adds between records."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
@@ -87,6 +104,7 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
         "WARC-Target-URI": None if url is None else " ".join(url.split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Page-ID": page_id,
+        "WARC-Profile": None if refers_to is None else REVISIT_PROFILE,
         "WARC-Refers-To-Page-ID": refers_to,
     }
     if refers_to is not None:
@@ -201,7 +219,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
     error = F.when(F.col("head").isNull() | (F.col("parts.segment") != wanted), "a segment is missing or repeated").when(
         ~F.col("total").eqNullSafe(length), "the total length is wrong"
     )
-    joined = F.aggregate("parts.block", F.lit(b""), lambda whole, b: F.concat(whole, b))
+    # As text, whose bytes Spark leaves alone, all parts are joined at once and copied only once.
+    joined = F.array_join(F.transform("parts.block", lambda b: b.cast("string")), "").cast("binary")
     whole = grouped.select("record_id", "head.*", joined.alias("block"), error.alias("error"))
     return _decode(alone.unionByName(whole))
 
@@ -223,7 +242,7 @@ def _decode(records: DataFrame) -> DataFrame:
                         payload = decode_chunks(body) if b"transfer-encoding: chunked" in head.lower() else body
                     except ValueError as problem:
                         error = f"broken framing: {problem}"
-                    if payload is not None and digest and hashlib.sha256(payload).hexdigest() != digest:
+                    if payload is not None and digest and not (digest_agrees(digest, payload) or digest_agrees(digest, body)):
                         payload, error = None, "the payload does not match its digest"
                 payloads.append(payload)
                 errors.append(error)

@@ -57,7 +57,11 @@ def test_one_of_each_group_stays(spark):
     out = keep_one_of_each_group(docs)
     assert out.columns == docs.columns
     left = sorted(((r.doc_id or 0, r.text or "") for r in out.collect()))
-    assert left == [(0, ""), (3, text), (3, text), (4, "another text altogether")]
+    assert left == [(0, ""), (3, text), (4, "another text altogether")]
+    other = text + " and" + text
+    rows = [(1, other, 1), (1, other.upper(), 2), (1, other, 3), (2, other, 4), (None, text, 5), (None, text, 6), (5, "", 7), (5, "", 8)]
+    out = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, key int"))
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in out.collect()) == [(0, text), (1, other), (5, ""), (5, "")]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 

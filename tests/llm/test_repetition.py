@@ -58,3 +58,15 @@ def test_measures_and_verdicts(spark):
     kept = keep_unrepetitive(docs)
     assert kept.columns == docs.columns and kept.filter("n_words = 6").count() == 1
     assert keep_unrepetitive(docs.limit(0)).count() == 0
+
+
+def test_copied_passages_decide(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = {
+        "copied once": f"{words('a', 60)} {words('copy', 30)} {words('b', 60)} {words('copy', 30)}",
+        "short copy": f"{words('a', 120)} {words('copy', 12)} {words('b', 120)} {words('copy', 12)}",
+        "refrain": " ".join(f"{words('copy', 9)} {words(f'verse{i}x', 30)}" for i in range(5)),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    got = {r.row.name: (r.base_failed, r.kept) for r in judge_repetition(docs).collect()}
+    assert got == {"copied once": (False, False), "short copy": (False, True), "refrain": (False, True)}

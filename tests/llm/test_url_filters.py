@@ -29,7 +29,8 @@ def by_hand(url):
 
 def test_matches_plain_rules(spark):
     rng = random.Random(6)
-    hosts = ["example.org", "www.Example.org", "notexample.org", "org", "x.com", "a.b.com", "z.a.b.com", "É.com", "a..com", "", "org:80"]
+    hosts = ["example.org", "www.Example.org", "notexample.org", "org", "x.com", "a.b.com", "z.a.b.com", "É.com", "a..com", "", "org:80",
+             "x." * 12_000 + "z.a.b.com"]
     paths = ["", "/", "/es/1", "/en/12?x=/es/", "/en/2", "/fr/", "/de/#a", "/d", "?q=1", "#/de/", "/é/x://y", "/" + "long/" * 3000]
     urls = [f"{rng.choice(['http', 'HTTPS', ''])}://{h}{p}" for h in hosts for p in paths]
     urls += [None, "", "no scheme", "mailto:x@example.org", "http://x.com/de/", "http://x.com/de/", "a\nb://x.com/de/\n1"]
