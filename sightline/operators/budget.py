@@ -25,3 +25,27 @@ def take_budget(keys: DataFrame, order: list[str], limit: int) -> DataFrame:
         .withColumn("limit_reached", F.count(F.lit(1)).over(w_all) > F.lit(limit))
     )
     return ranked.where(F.col("rank") <= limit)
+
+
+def deal_budgets(keys: DataFrame, order: list[str], limit: int, first_run: int = 1) -> DataFrame:
+    """Every row of ``keys`` with the ``run`` (from ``first_run``) that takes it when each run takes the next
+    ``limit`` in ascending ``order``, and with the rank and ``limit_reached`` of that run's ``take_budget``.
+
+    The keys are sorted once, in parallel; a row's place is its place in its partition
+    plus the rows of the partitions before.
+    """
+    if limit < 1:
+        raise ValueError("limit must be >= 1")
+    place = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
+    placed = keys.orderBy(*[F.col(c).asc_nulls_last() for c in order]).select(
+        *keys.columns, F.shiftright(place, 33).alias("_part"), place.bitwiseAND((1 << 33) - 1).alias("_place")).checkpoint(eager=True)
+    # One row per partition.
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    everything = Window.partitionBy(F.lit(0))
+    before = parts.select("_part", (F.sum("_rows").over(everything.orderBy("_part")) - F.col("_rows")).alias("_before"),
+                          F.sum("_rows").over(everything).alias("_all"))
+    at = F.col("_before") + F.col("_place")
+    run = F.floor(at / limit)  # from 0
+    return placed.join(F.broadcast(before), "_part").select(
+        *keys.columns, (run + first_run).cast("int").alias("run"), (at % limit + 1).cast("int").alias("rank"),
+        ((run + 1) * limit < F.col("_all")).alias("limit_reached"))

@@ -22,7 +22,7 @@ from sightline.functions.text import format_second, null_if_token
 from sightline.functions.weather import (
     NUMERIC_MEMBERS, PAYLOAD_AS_TEXT, first_day_columns, number_or_null, parse_payload,
 )
-from sightline.operators.budget import take_budget
+from sightline.operators.budget import deal_budgets, take_budget
 from sightline.operators.fetch import fetch_from_replies, fetch_with_client, replies_to_cache_rows
 from sightline.operators.lookup import missing_keys
 from sightline.operators.merge import earliest_per_key, merge_versions, rank_versions
@@ -190,7 +190,7 @@ class RefreshResult:
 def _adopt_cache(store: TableStore) -> None:
     """Publish the stored cache once with one row per key; later runs only add rows to it."""
     version = store.current_path("weather_cache")
-    if version is None or version.rsplit("/", 1)[-1] not in store.marks("weather_cache_adopted"):
+    if version is None or not store.marked("weather_cache_adopted", version.rsplit("/", 1)[-1]):
         stored = store.read_or_empty("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
         _replace_cache(store, earliest_per_key(stored, WEATHER_KEY, "date_pulled"))
 
@@ -207,22 +207,28 @@ def cache_replies(store: TableStore) -> None:
     completed here by the next, and no call is repeated.
     """
     last = store.current_path("weather_calls")
-    if last is None or last.rsplit("/", 1)[-1] in store.marks("weather_calls_cached"):
+    if last is None or store.marked("weather_calls_cached", last.rsplit("/", 1)[-1]):
         return
     _adopt_cache(store)
-    calls = store.read("weather_calls", WEATHER_CALLS)
-    # At most one run's calls, so the cache is only scanned for them, never shuffled.
-    keys = F.broadcast(calls.select(*WEATHER_KEY))
-    held = store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_KEY).join(keys, WEATHER_KEY, "left_semi")
-    rows = calls.join(held.distinct().checkpoint(eager=True), WEATHER_KEY, "left_anti").where("status is not null")
+    rows = store.spark.read.schema(WEATHER_CALLS).parquet(last).where("status is not null")
+    if last in store.new_keys:
+        store.new_keys.remove(last)  # a second attempt must look at what the first one added
+    else:
+        # At most one run's calls, so the cache is only scanned for them, never shuffled.
+        keys = F.broadcast(rows.select(*WEATHER_KEY))
+        held = store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_KEY).join(keys, WEATHER_KEY, "left_semi")
+        rows = rows.join(held.distinct().checkpoint(eager=True), WEATHER_KEY, "left_anti")
     store.append("weather_cache", rows.select(
         *WEATHER_KEY, F.col("called_on").alias("date_pulled"), F.when(F.col("status") == 200, F.col("body")).alias("data")))
     store.mark("weather_calls_cached", last.rsplit("/", 1)[-1])
 
 
 def _call_service(store: TableStore, budget: DataFrame, geocoded: DataFrame, replies, as_of: _dt.date,
-                  client_partitions: int, base_url: str | None) -> tuple[int, int]:
-    """Call the budgeted keys, store the replies once, then cache them: (calls, timeouts)."""
+                  client_partitions: int, base_url: str | None, uncached: bool = True) -> DataFrame:
+    """Call the budgeted keys of a ``run``, store the replies once, then cache them; returns the run's calls.
+
+    ``uncached`` tells that the cache has none of the keys, so it need not be searched for them.
+    """
     if callable(replies):
         if base_url is None:
             raise ValueError("a live client needs the base_url of its service")
@@ -230,13 +236,13 @@ def _call_service(store: TableStore, budget: DataFrame, geocoded: DataFrame, rep
         fetched = fetched.withColumn("latency_ms", F.lit(None))
     else:
         fetched = fetch_from_replies(budget, replies, WEATHER_KEY)
-    run = store.version_count("weather_calls") + 1
     log = store.publish("weather_calls", fetched.select(
-        F.lit(run).alias("run"), *WEATHER_KEY, F.lit(as_of).cast("date").alias("called_on"),
+        "run", *WEATHER_KEY, F.lit(as_of).cast("date").alias("called_on"),
         F.col("status").cast("int"), F.col("latency_ms").cast("int"), "body"))
-    counts = log.agg(F.count("*").alias("calls"), F.count_if(F.col("status").isNull()).alias("timeouts")).first()
+    if uncached:
+        store.new_keys.add(store.current_path("weather_calls"))
     cache_replies(store)
-    return counts["calls"], counts["timeouts"]
+    return log
 
 
 def refresh_weather_cache(
@@ -266,9 +272,11 @@ def refresh_weather_cache(
     first = budget.select("limit_reached").first()
     if first is None:
         return RefreshResult(cache, 0, 0, limit == 0 and not missing.isEmpty(), False)
-    calls, timeouts = _call_service(store, budget, geocoded, replies, run_date(as_of), client_partitions, base_url)
+    budget = budget.withColumn("run", F.lit(store.version_count("weather_calls") + 1))
+    log = _call_service(store, budget, geocoded, replies, run_date(as_of), client_partitions, base_url)
+    counts = log.agg(F.count("*").alias("calls"), F.count_if(F.col("status").isNull()).alias("timeouts")).first()
     cache = store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
-    return RefreshResult(cache, calls, timeouts, first["limit_reached"], True)
+    return RefreshResult(cache, counts["calls"], counts["timeouts"], first["limit_reached"], True)
 
 
 def backfill_weather_cache(
@@ -283,7 +291,8 @@ def backfill_weather_cache(
 ) -> DataFrame:
     """Call every missing key once, at most ``limit`` per run, and return the final cache.
 
-    The missing keys are found once; each run takes the next ones in key order.
+    The missing keys are found once and dealt to the runs in key order, and recorded replies
+    with them, so a run reads and writes its own rows only, however many runs there are.
     The log ``weather_calls`` lasts between runs: a backfill that stopped goes on
     with the keys that it has no call for on ``as_of``, timeouts included.
     """
@@ -292,22 +301,38 @@ def backfill_weather_cache(
     _adopt_cache(store)
     called = store.read_all("weather_calls", WEATHER_CALLS).where(F.col("called_on") == F.lit(as_of))
     missing = missing_keys(geocoded, store.read("weather_cache", WEATHER_CACHE), WEATHER_KEY)
-    pending = missing.join(called.select(*WEATHER_KEY), WEATHER_KEY, "left_anti").checkpoint(eager=True)
-    for budget in islice(_budgets(pending, limit), max_runs):
-        _call_service(store, budget, geocoded, replies, as_of, client_partitions, base_url)
+    pending = missing.join(called.select(*WEATHER_KEY), WEATHER_KEY, "left_anti")
+    for budget, answers in islice(_budgets(store, pending, replies, limit), max_runs):
+        _call_service(store, budget, geocoded, answers, as_of, client_partitions, base_url)
     return store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
 
 
-def _budgets(pending: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """The keys of ``pending`` in order, at most ``limit`` at a time."""
-    while limit > 0:
-        budget = take_budget(pending, WEATHER_KEY, limit).checkpoint(eager=True)
-        last = budget.agg(F.max(F.struct(F.col("hexid"), F.col("timestamp").cast("string").alias("time")))).first()[0]
-        if last is None:
-            return
-        yield budget
-        same_cell = (F.col("hexid") == last["hexid"]) & (F.col("timestamp") > F.lit(last["time"]).cast("timestamp_ntz"))
-        pending = pending.where((F.col("hexid") > last["hexid"]) | same_cell)
+def _budgets(store: TableStore, pending: DataFrame, replies, limit: int) -> Iterator[tuple[DataFrame, object]]:
+    """Keys and replies of each run that it takes to call ``pending`` in order, at most ``limit`` at a time.
+
+    A client answers for any key, so it is the same for all runs.
+    """
+    if limit < 1:
+        return
+
+    def by_run(name: str, rows: DataFrame) -> DataFrame:
+        return store.read_staged(store.stage(name, rows.repartition("run"), by="run"), rows.schema)
+
+    first = store.version_count("weather_calls") + 1
+    budgets = by_run("weather_budgets", deal_budgets(pending.select(*WEATHER_KEY), WEATHER_KEY, limit, first))
+    last = budgets.agg(F.max("run")).first()[0]
+    if last is None:
+        return
+    if not callable(replies):
+        wanted = replies.select(*WEATHER_KEY, "status", "latency_ms", "body")
+        answers = by_run("weather_answers", wanted.join(budgets.select(*WEATHER_KEY, "run"), WEATHER_KEY))
+
+    def own(rows: DataFrame, run: int) -> DataFrame:
+        # One run's rows are few: one task joins them without a shuffle.
+        return rows.where(F.col("run") == run).coalesce(1)
+
+    for run in range(first, last + 1):
+        yield own(budgets, run), replies if callable(replies) else own(answers, run).drop("run")
 
 
 def retry_failed_weather(
@@ -343,9 +368,9 @@ def retry_failed_weather(
     heal(rank_versions(cache, WEATHER_KEY, [F.col("data").isNull(), F.col("date_pulled").asc_nulls_last(), F.col("data")]))
     failed = store.read("weather_cache", WEATHER_CACHE).where("data is null").select(*WEATHER_KEY)
     wanted = failed.join(geocoded.select(*WEATHER_KEY), WEATHER_KEY, "left_semi")
-    pending = wanted.join(today().select(*WEATHER_KEY), WEATHER_KEY, "left_anti").checkpoint(eager=True)
-    for budget in _budgets(pending, limit):
-        _call_service(store, budget, geocoded, replies, as_of, client_partitions, base_url)
+    pending = wanted.join(today().select(*WEATHER_KEY), WEATHER_KEY, "left_anti")
+    for budget, answers in _budgets(store, pending, replies, limit):
+        _call_service(store, budget, geocoded, answers, as_of, client_partitions, base_url, uncached=False)
         heal(store.read("weather_cache", WEATHER_CACHE))
     return store.read("weather_cache", WEATHER_CACHE).select(*WEATHER_CACHE_COLUMNS)
 

@@ -215,3 +215,35 @@ def test_retries_heal_failures_that_locations_use(spark, tmp_path):
     assert sorted((r.run, r.hexid) for r in calls.collect()) == [(1, "a"), (1, "b"), (2, "d")]
     retry_failed_weather(store, _locations(spark, "abcd"), _replies(spark), limit=2, as_of=dt.date(2024, 3, 1))
     assert store.version_count("weather_calls") == 2
+
+
+def test_later_runs_of_a_backfill_read_neither_the_cache_nor_other_runs_replies(spark, tmp_path, monkeypatch):
+    from sightline.plans import weather
+
+    keys = [f"k{i:02}" for i in range(25)]
+    replies = spark.createDataFrame([(k, NOON, 200, "{}", 7) for k in keys], _replies(spark).schema)
+    store, asked, reads = TableStore(spark, str(tmp_path / "many")), [], []
+    fetch, read = weather.fetch_from_replies, TableStore.read
+
+    def fetches(budget, answers, key):
+        asked.append((budget.count(), answers.count()))
+        return fetch(budget, answers, key)
+
+    monkeypatch.setattr(weather, "fetch_from_replies", fetches)
+    monkeypatch.setattr(TableStore, "read", lambda self, name, schema=None: reads.append(name) or read(self, name, schema))
+    final = weather.backfill_weather_cache(store, _locations(spark, keys), replies, limit=4, as_of=DAY)
+    assert asked == [(4, 4)] * 6 + [(1, 1)] and len(reads) == 2  # before the first run and after the last
+    assert sorted(r.hexid for r in final.collect()) == keys
+    log = weather.weather_fetch_log(store).collect()
+    assert sorted((r.run, r.hexid) for r in log) == [(i // 4 + 1, k) for i, k in enumerate(keys)]
+
+
+def test_dealt_budgets_are_those_of_one_run_after_the_other(spark):
+    from sightline.operators.budget import deal_budgets, take_budget
+
+    pending = spark.range(37).selectExpr("cast(id * 7 % 37 as string) as k").repartition(5)
+    dealt = deal_budgets(pending, ["k"], 10, first_run=3).collect()
+    for run in range(3, 7):
+        budget = take_budget(pending, ["k"], 10).collect()
+        assert sorted((r.k, r.rank, r.limit_reached) for r in dealt if r.run == run) == sorted((r.k, r.rank, r.limit_reached) for r in budget)
+        pending = pending.where(~pending.k.isin([r.k for r in budget]))
