@@ -101,10 +101,14 @@ def published_tables(store: TableStore) -> DataFrame:
 def export_sightings_csv(store: TableStore, sightings: DataFrame) -> DataFrame:
     """Publish the sightings as one headed CSV file and return the rows read back.
 
-    The rows are computed in parallel; only the final write runs as one task,
-    which a single-file export needs (``repartition(1)``, not ``coalesce(1)``, so
-    the upstream work keeps its parallelism).
+    Where all machines mount the store's folder, many tasks write and read the file
+    together.  Other file systems let only one task write a file (``repartition(1)``, not
+    ``coalesce(1)``, so the rows are still computed in parallel).
     """
+    if store.is_mounted():
+        ranges = []
+        path = store.publish_with("sightings_csv", lambda p: ranges.extend(files.write_one_csv(sightings, p, "sightings.csv")))
+        return files.read_csv_ranges(store.spark, f"{path}/sightings.csv", sightings.schema, ranges)
     path = store.publish_with("sightings_csv", lambda p: files.write_csv(sightings.repartition(1), p))
     names = store.data_files(path)
     if len(names) != 1:

@@ -11,12 +11,21 @@ a column's position in the file does not matter.
 
 from __future__ import annotations
 
+import csv
+import io
+import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightline.worker import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _LTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -76,6 +85,85 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return raw.select([_cast_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Where the records of each part of a file lie: first byte and number of bytes.
+Ranges = list[tuple[int, int]]
+COPY_BYTES = 8 << 20
+PART_ROWS = 20_000  # a part is parsed in memory
+
+
+def write_one_csv(df: DataFrame, folder: str, name: str) -> Ranges:
+    """Write ``df`` as the single headed file ``name`` of the new ``folder``, by many tasks at once.
+
+    Every task writes its rows to a part; then the parts are copied side by side into the
+    file, each to its own place.  This needs a folder that all machines mount under the same
+    path.  Returns the range of each part, which holds whole records, for ``read_csv_ranges``.
+    """
+    spark, parts = df.sparkSession, f"{folder}/_parts"
+    df.write.options(**{**CSV_WRITE_OPTIONS, "header": "false", "maxRecordsPerFile": PART_ROWS}).csv(parts)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    local = hadoop_path(folder).toUri().getPath()
+    sizes = [(e.path, e.stat().st_size) for e in os.scandir(f"{local}/_parts") if e.name.endswith(".csv")]
+
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    target = f"{local}/{name}"
+    with open(target, "xb") as file:
+        file.write(header.getvalue().encode())
+        at = file.tell()
+    places, ranges = [], []
+    for path, size in sorted(sizes):
+        if size:
+            places.append((path, at))
+            ranges.append((at, size))
+            at += size
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open(row["path"], "rb") as part, open(target, "r+b") as file:
+                    file.seek(row["at"])
+                    while block := part.read(COPY_BYTES):
+                        file.write(block)
+            yield batch.select(["at"])
+
+    if places:
+        todo = spark.createDataFrame(places, "path string, at long").repartitionByRange(len(places), "at")
+        todo.mapInArrow(copy, "at long").agg(F.count("*")).first()
+    fs.delete(hadoop_path(parts), True)
+    fs.create(hadoop_path(f"{folder}/_SUCCESS"), True).close()
+    return ranges
+
+
+def read_csv_ranges(spark: SparkSession, path: str, schema: T.StructType, ranges: Ranges) -> DataFrame:
+    """Read the file that ``write_one_csv`` wrote with ``schema``, one task per range.
+
+    Values may hold line breaks, so without the ranges only one task could read the file.
+    """
+    names, local = schema.names, spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import csv as arrow_csv
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open(local, "rb") as file:
+                    file.seek(row["at"])
+                    records = file.read(row["size"])
+                yield from arrow_csv.read_csv(
+                    pa.BufferReader(records), arrow_csv.ReadOptions(column_names=names, block_size=max(len(records), 1)),
+                    arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+                    arrow_csv.ConvertOptions(column_types={n: pa.string() for n in names}, null_values=[""],
+                                             strings_can_be_null=True, quoted_strings_can_be_null=False),
+                ).to_batches(max_chunksize=10_000)
+
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    where = spark.createDataFrame(ranges, "at long, size long").repartitionByRange(max(len(ranges), 1), "at")
+    found = spark.read.format("binaryFile").load(path).select("length")  # the content is not read here
+    rows = where.join(F.broadcast(found), F.col("at") < F.col("length")).select("at", "size").mapInArrow(read, text)
+    return rows.select([_cast_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
+
+
 _WHOLE_NUMBER = r"-?(0|[1-9][0-9]*)"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # From the narrowest type to the widest: its name, and the form its values have in text.

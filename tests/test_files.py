@@ -40,6 +40,17 @@ def test_csv_reads_columns_by_header_name(spark, tmp_path):
     assert as_set(files.read_csv(spark, path, df.schema)) == as_set(df)
 
 
+def test_one_csv_file_is_written_and_read_by_many_tasks(spark, tmp_path):
+    df = spark.createDataFrame(HARD * 3, SCHEMA).repartition(5)
+    ranges = files.write_one_csv(df, str(tmp_path / "one"), "all.csv")
+    got = files.read_csv_ranges(spark, str(tmp_path / "one" / "all.csv"), df.schema, ranges)
+    assert len(ranges) > 1 and got.rdd.getNumPartitions() > 1
+    assert as_set(got) == as_set(df) == as_set(files.read_csv(spark, str(tmp_path / "one"), df.schema))
+    assert sorted(p.name for p in (tmp_path / "one").iterdir() if p.name[0] != ".") == ["_SUCCESS", "all.csv"]
+    empty = files.write_one_csv(df.limit(0), str(tmp_path / "none"), "all.csv")
+    assert files.read_csv_ranges(spark, str(tmp_path / "none" / "all.csv"), df.schema, empty).count() == 0
+
+
 def test_ndjson_round_trip_is_exact(spark, tmp_path):
     df = spark.createDataFrame(HARD, SCHEMA)
     path = str(tmp_path / "json")
