@@ -8,8 +8,8 @@
    and are then confirmed on their full shingle sets.
 4. Connected components by alternating large-star and small-star steps.
 5. In buckets that still hold several components, nodes of different components are
-   compared if they share what the bucket's center lacks.  Other pairs cannot reach
-   the threshold, so the components are those of all links, though no group was ever
+   compared if they share one of their rarest shingles.  Other pairs cannot reach the
+   threshold, so the components are those of all links, though no group was ever
    expanded into all its pairs.
 
 ``BANDS`` bands of ``ROWS`` rows miss a pair at the threshold with a chance of
@@ -198,76 +198,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _pairs_beyond_centers(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes of one bucket but different components that could still be linked.
-
-    Copies of one text resemble each other by what they share with the bucket's center.
-    A node that is not linked with the center has too little of that: to be linked with
-    another, it must also share a shingle that the center lacks.  So nodes meet on such
-    shingles, which few have, and a large group is not compared pair by pair.  Only where
-    the other node is so small that the center's shingles could be enough do the two
-    meet by their bucket.
+    """Pairs of nodes of different components that could still be linked.
+
+    Every node of a bucket that holds several components takes part.  All sets are put in
+    one order, rare shingles first.  Two sets that reach the threshold share so much that
+    the first shingle they share has enough others after it in both.  So nodes meet only
+    on shingles with enough after them, and these are rare ones unless a text has little
+    of its own: texts that share a template but are not linked do not meet on it.
+
+    Components, not nodes, meet first, since within a component nothing is left to find.
+    They meet by shingle and size class, as sets of very different sizes are never linked.
     """
     placed = members.join(components, "node", "left").select(
-        "bucket", "a", "node", F.coalesce("component", "node").alias("component")
+        "bucket", "node", F.coalesce("component", "node").alias("component")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = save(placed.join(mixed.filter("low < high").select("bucket"), "bucket"), "mixed-buckets")
-
-    center = sets.select(F.col("node").alias("a"), F.col("shingles").alias("center"))
-    compared = mixed.select("a", "node", "component").distinct().join(center, "a").join(sets, "node")
-    rest = F.array_except("shingles", "center")
-    rests = save(
-        compared.select("a", "node", "component", F.size("shingles").alias("n"), rest.alias("rest")), "beyond-centers"
+    several = F.min("component") < F.max("component")
+    mixed = placed.groupBy("bucket").agg(several.alias("several")).filter("several").select("bucket")
+    apart = placed.join(mixed, "bucket").select("node", "component").distinct()
+    size = F.size("shingles").alias("size")
+    every = save(
+        apart.join(sets, "node").select("node", "component", size, F.explode("shingles").alias("shingle")), "shingles-apart"
     )
-    least_common = lambda n, m: THRESHOLD_PERCENT * (n + m) / (100 + THRESHOLD_PERCENT)
-    # Sets that differ more in size than the threshold allows are never linked.
-    partner = F.greatest("smallest", F.ceil(F.col("n") * THRESHOLD_PERCENT / 100))
-    # A node that lacks d shingles for a link must share d of its rest with the other, so
-    # it shares one even if its d - 1 most common ones are left out.
-    main = F.max(F.when(F.col("node") == F.col("a"), F.col("component"))).alias("main")
-    smallest = rests.groupBy("a").agg(F.min("n").alias("smallest"), main)
-    lacking = F.ceil(least_common(F.col("n"), partner)) - (F.col("n") - F.size("rest"))
-    every = rests.join(smallest, "a").select(
-        "a", "main", "node", "component", F.col("n").alias("size"), (F.col("n") - F.size("rest")).alias("common"),
-        F.explode("rest").alias("shingle"),
-        (F.size("rest") - F.greatest(lacking, F.lit(1)) + 1).alias("enough"),
-    )
-    spread = every.groupBy("a", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    every = save(every.join(spread, ["a", "shingle"], "left"), "shingles-beyond-centers")
-    rarest = Window.partitionBy("a", "node").orderBy(F.coalesce("n", F.lit(1)), "shingle")
-    shared = every.withColumn("nth", F.row_number().over(rarest)).filter("n is not null and nth <= enough")
-    own = shared.filter("component != main")
-
-    # Components, not nodes, meet first: within a component nothing is left to find.
-    # One of the two is not the center's.
-    sizes = F.min("size").alias("low"), F.max("size").alias("high")
-    several = own.groupBy("a", "main", "shingle", "component").agg(*sizes).alias("x")
-    others = shared.groupBy("a", "shingle", F.col("component").alias("other")).agg(*sizes).alias("y")
-    alike = lambda less, more: 100 * F.col(less) >= THRESHOLD_PERCENT * F.col(more)
-    meeting = several.join(others, ["a", "shingle"]).filter(
-        (F.expr("other = main") | F.expr("component < other")) & alike("x.high", "y.low") & alike("y.high", "x.low")
-    ).select("a", "shingle", "component", "other")
-    # Two nodes share at most what both share with the center, and what both have beyond it.
-    x, y = own.drop("main").alias("x"), shared.select("a", "shingle", F.col("component").alias("other"), "node", "size", "common").alias("y")
-    most = F.least("x.common", "y.common") + F.least(F.expr("x.size - x.common"), F.expr("y.size - y.common"))
-    by_shingle = (
-        meeting.join(x, ["a", "shingle", "component"])
-        .join(y, ["a", "shingle", "other"])
-        .filter(most >= least_common(F.col("x.size"), F.col("y.size")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+    # Shingles of one component come first in the order: no pair meets on them.
+    spread = every.groupBy("shingle").agg(F.count("*").alias("n"), several.alias("several")).filter("several")
+    from_here = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    # The smallest and the largest set that can be linked with this one if they first meet here.
+    least = F.ceil(F.col("size") * THRESHOLD_PERCENT / 100)
+    most = F.floor(F.col("from_here") * (100 + THRESHOLD_PERCENT) / THRESHOLD_PERCENT) - F.col("size")
+    meeting_points = save(
+        every.join(spread.select("shingle", "n"), "shingle").withColumn("from_here", from_here)
+        .select("shingle", "node", "component", "size", least.alias("least"), most.alias("most")).filter("least <= most"),
+        "meeting-points",
     )
 
-    # What two nodes share with the center bounds what they share through it.
-    sized = mixed.join(rests.select("a", "node", "n", (F.col("n") - F.size("rest")).alias("common")), ["a", "node"])
-    around = sized.groupBy("bucket").agg(F.min("n").alias("smallest"), main)
-    able = sized.join(around, "bucket").filter(F.col("common") >= least_common(F.col("n"), partner))
-    x, y = able.filter("component != main").alias("x"), able.alias("y")
-    enough = F.least("x.common", "y.common") >= least_common(F.col("x.n"), F.col("y.n"))
-    by_bucket = x.join(
-        y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & enough
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    pairs = by_shingle.unionByName(by_bucket)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    size_class = lambda n: F.floor(20 * F.log(n))
+    smaller = meeting_points.filter("size <= most").withColumn("class", size_class("size"))
+    classes = F.sequence(size_class("least"), size_class(F.least("size", "most")))
+    larger = meeting_points.select("shingle", F.explode(classes).alias("class"), F.col("component").alias("other")).distinct()
+    meeting = smaller.select("shingle", "class", "component").distinct().join(larger, ["shingle", "class"])
+    x = meeting.filter("component != other").join(smaller, ["shingle", "class", "component"]).alias("x")
+    y = meeting_points.withColumnRenamed("component", "other").alias("y")
+    fits = F.expr("x.size between y.least and least(y.size, y.most) and y.size <= x.most")
+    pairs = x.join(y, ["shingle", "other"]).filter(fits)
+    a, b = F.col("x.node"), F.col("y.node")
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from sightline.llm import near_duplicates
 from sightline.llm.near_duplicates import connected_components, group_near_duplicates, keep_one_of_each_group
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,6 +51,26 @@ def test_matches_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[i]), smallest[group[i]], doc_id == smallest[group[i]])
 
 
+def test_texts_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(150)]
+    rows = []
+    for doc_id in range(160):  # most are alike, but too much edited to be linked
+        words = list(template)
+        for place in rng.sample(range(150), rng.choice([1, 5, 6, 7, 8])):
+            words[place] = f"new{rng.randrange(3)}"
+        rows.append((doc_id, " ".join(words[:108] if doc_id % 2 else words)))
+    compared = []
+    confirm = near_duplicates.confirm_links
+    monkeypatch.setattr(near_duplicates, "confirm_links", lambda p, sets: compared.append(p.count()) or confirm(p, sets))
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    group, _ = groups(rows)
+    smallest = {g: min(i for i in range(len(rows)) if group[i] == g) for g in set(group)}
+    assert {r.doc_id: r.component_id for r in got} == {i: smallest[group[i]] for i in range(len(rows))}
+    assert len(smallest) > 80
+    assert compared[-1] < 2 * len(rows), compared
+
+
 def test_one_of_each_group_stays(spark):
     text = "one two three four five six"
     rows = [(3, text, 1), (3, text, 1), (None, text, 2), (4, text.upper(), 3), (4, "another text altogether", None), (None, None, 5)]
